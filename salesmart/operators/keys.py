@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.schemas import ENTITIES
+from salesmart.session import materialize
 
 
 def first_row_per_key(clean: DataFrame, files: DataFrame, key: str = "invoice_id") -> DataFrame:
@@ -54,19 +55,19 @@ def with_sequence_ids(rows: DataFrame, id_col: str, start: int, order_cols: list
     """Give an unbounded set of rows dense ids ``start+1 ...`` without a
     single-partition window.
 
-    The rows are range-partitioned (when an order is given), materialized
-    with a reliable checkpoint so that every later read sees the same
-    partitions, counted per partition, and each row gets its partition's
-    offset plus its position inside the partition. Only one row per
-    partition is broadcast.
+    The rows are range-partitioned (when an order is given), tagged with
+    their partition and in-partition position, and written once to the
+    shared checkpoint folder, so every later read sees the same tags. Each
+    row then gets its partition's offset plus its position inside the
+    partition. Only one row per partition is broadcast.
     """
     staged = rows
     if order_cols:
         staged = staged.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    staged = (
+    staged = materialize(
         staged.withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mono", F.monotonically_increasing_id()),
+        "numbered",
     )
     counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_base"))
     offsets = counts.select(
@@ -111,6 +112,7 @@ def resolve_ids(rows: DataFrame, lookups: dict[str, DataFrame], dims: bool = Fal
     out = rows
     for _entity, nds, dds, id_col, row_cols, key_cols in ENTITIES:
         table = lookups[dds if dims else nds]
+        row_cols = key_cols if dims else row_cols
         one = one_id_per_key(table, id_col, key_cols)
         cond = [out[r] == one[k] for r, k in zip(row_cols, key_cols)]
         out = out.join(one, cond, "left").drop(*[one[k] for k in key_cols])

@@ -24,6 +24,7 @@ from salesmart.operators.keys import (
 )
 from salesmart.operators.quality import length_violations, type_range_violations, violation_count
 from salesmart.schemas import DATA_COLUMNS, ENTITIES, TABLES
+from salesmart.session import materialize
 from salesmart.sources.tables import Warehouse
 
 INGEST_STAGE = ("ingest_landing", "process_data")
@@ -47,11 +48,11 @@ def pending_files(wh: Warehouse, files: DataFrame) -> DataFrame:
 
 def judge_batch(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deduplicated text lines of the batch with their violation count, and
-    the per-file report. The lines are checkpointed: every later step of the
-    load reads them, and the checkpoint keeps executor loss from replaying
-    the raw scan."""
+    the per-file report. The lines are written once to the shared checkpoint
+    folder: every later step of the load reads them, and a lost executor
+    never replays the raw scan."""
     batch = lines.join(files.select(F.col("file_name").alias("feed_file")), "feed_file", "left_semi")
-    dedup = deduplicated_lines(batch).withColumn("_violations", violation_count()).checkpoint(eager=True)
+    dedup = materialize(deduplicated_lines(batch).withColumn("_violations", violation_count()), "batch")
     read = batch.groupBy("feed_file").agg(F.count(F.lit(1)).alias("rows"))
     judged = dedup.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("clean_rows"), F.sum("_violations").alias("violations")
@@ -82,23 +83,24 @@ def add_lookup_members(wh: Warehouse, clean: DataFrame, tables: list[str] | None
         wh.append(nds, with_dense_ids(fresh, id_col, list(key_cols), max_id(stored, id_col)))
 
 
-def sales_rows(chosen: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+def sales_rows(chosen: DataFrame, lookups: dict[str, DataFrame], extra: tuple[str, ...] = ()) -> DataFrame:
     """Chosen first rows, conformed to stored types, with resolved lookup ids
     and a false transfer flag (no ``sale_id`` yet)."""
     keyed = resolve_ids(conform_types(chosen), lookups)
     cols = [c for c in TABLES["Sales"].columns if c not in ("sale_id", "is_transferred")]
-    return keyed.select(*cols, F.lit(False).alias("is_transferred"))
+    return keyed.select(*cols, F.lit(False).alias("is_transferred"), *extra)
 
 
-def store_new_sales(wh: Warehouse, clean: DataFrame, files: DataFrame) -> int:
+def store_new_sales(wh: Warehouse, clean: DataFrame, files: DataFrame) -> DataFrame:
     """Insert every invoice of ``clean`` not yet stored, from its earliest
-    arriving line; stored invoices never change."""
+    arriving line; stored invoices never change. Returns the number of
+    invoices each file stored, ``(file_name, rows_new)``."""
     stored = wh.table("Sales")
     chosen = insert_if_absent(first_row_per_key(clean, files), stored, ["invoice_id"])
-    rows = sales_rows(chosen.drop("feed_file", "line_no"), wh.tables(NDS_LOOKUPS))
+    rows = sales_rows(chosen.drop("line_no"), wh.tables(NDS_LOOKUPS), extra=("feed_file",))
     keyed = with_sequence_ids(rows, "sale_id", max_id(stored, "sale_id"), ["invoice_id"])
-    wh.append("Sales", keyed)
-    return keyed.count()
+    wh.append("Sales", keyed.drop("feed_file"))
+    return keyed.groupBy(F.col("feed_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_new"))
 
 
 def ingest_landing_files(
@@ -112,18 +114,17 @@ def ingest_landing_files(
     Sales, quarantine, then the processed-files ledger, so a stop at any
     point is repaired by simply running again.
     """
-    wh.create_tables()
     audit = audit or AuditLog(wh)
     with audit.open(*INGEST_STAGE, message="ingesting landed files") as run:
         todo = pending_files(wh, files)
         dedup, report = judge_batch(lines, todo)
-        report = report.checkpoint(eager=True)
+        report = materialize(report, "file-report")
         accepted = report.where("accepted").select(F.col("file_name").alias("feed_file"))
         rejected = report.where(~F.col("accepted")).select(F.col("file_name").alias("feed_file"))
         clean = dedup.join(accepted, "feed_file", "left_semi").select(*ROW_ID, *converted_columns())
 
         add_lookup_members(wh, clean)
-        new_sales = store_new_sales(wh, clean, todo)
+        per_file_new = materialize(store_new_sales(wh, clean, todo), "new-per-file")
 
         bad = dedup.join(rejected, "feed_file", "left_semi").select(*ROW_ID, *DATA_COLUMNS)
         quarantined = length_violations(bad).select(
@@ -133,14 +134,17 @@ def ingest_landing_files(
 
         ledger = (
             report.where("accepted")
+            .join(per_file_new, "file_name", "left")
             .join(todo.select("file_name", *[c for c in ("size_bytes",) if c in todo.columns]), "file_name", "left")
             .select(
                 "file_name",
                 (F.col("size_bytes") if "size_bytes" in todo.columns else F.lit(None)).cast("long").alias("size_bytes"),
                 "landed_at", F.lit(run.load_id).alias("load_id"), F.col("clean_rows").alias("rows_clean"),
+                F.coalesce("rows_new", F.lit(0)).cast("long").alias("rows_new"),
             )
         )
         wh.append("processed_files", ledger)
         rows_clean = int(report.where("accepted").agg(F.sum("clean_rows")).first()[0] or 0)
+        new_sales = int(per_file_new.agg(F.sum("rows_new")).first()[0] or 0)
         run.succeed(rows_clean)
     return IngestReport(run.load_id, report, rows_clean, new_sales)

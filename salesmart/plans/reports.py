@@ -22,6 +22,7 @@ from salesmart.functions import weekday_name as weekday_column
 from salesmart.operators import analysis, audit, clean, keys, quality
 from salesmart.plans.inputs import landed_lines, landing_manifest, load_events
 from salesmart.schemas import DECIMAL_MEASURES, ENTITIES, LABEL_COLUMNS
+from salesmart.session import materialize
 
 # --- exploratory analysis -------------------------------------------------
 
@@ -52,25 +53,25 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of eight measures and six label codes (196 rows)."""
-    frame = _frame(spark, data_dir).checkpoint(eager=True)
+    frame = materialize(_frame(spark, data_dir), "analysis-frame")
     return analysis.correlation_matrix(frame, analysis.label_codes(frame))
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means segments of the analysis rows."""
-    frame = _frame(spark, data_dir).checkpoint(eager=True)
+    frame = materialize(_frame(spark, data_dir), "analysis-frame")
     return analysis.kmeans_segments(frame).select("feed_file", "line_no", "cluster")
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """First two principal components of the analysis rows."""
-    frame = _frame(spark, data_dir).checkpoint(eager=True)
+    frame = materialize(_frame(spark, data_dir), "analysis-frame")
     return analysis.pca_projection(frame).select("feed_file", "line_no", "pc1", "pc2")
 
 
 def segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every analysis row with its label codes, cluster and components."""
-    frame = _frame(spark, data_dir).checkpoint(eager=True)
+    frame = materialize(_frame(spark, data_dir), "analysis-frame")
     coded = analysis.encode_labels(frame, analysis.label_codes(frame))
     segmented = analysis.kmeans_segments(coded)
     projected = analysis.pca_projection(segmented)

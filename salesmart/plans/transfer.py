@@ -1,7 +1,7 @@
 """Incremental transfer from the normalized store to the star schema (DDS).
 
 Pending sales (flag false, every lookup id resolving) are extracted once
-and checkpointed; unseen members go into the seven dimensions, invoices not
+and written to the shared checkpoint folder; unseen members go into the seven dimensions, invoices not
 yet in ``fact_sales`` are inserted with their seven keys, and only then are
 the extracted invoices marked transferred. Parquet has no UPDATE, so the
 mark is an append to the ``transferred`` ledger and ``Sales.is_transferred``
@@ -23,6 +23,7 @@ from salesmart.operators.keys import (
     with_sequence_ids,
 )
 from salesmart.schemas import ENTITIES, STAR_COLUMNS, TABLES
+from salesmart.session import materialize
 from salesmart.sources.tables import Warehouse
 
 TRANSFER_STAGE = ("transfer_star", "process_data")
@@ -109,7 +110,8 @@ def load_star(wh: Warehouse, extracted: DataFrame) -> int:
     """Write dimensions, then the facts of extracted invoices not yet stored."""
     add_dimension_members(wh, extracted)
     facts = wh.table("fact_sales")
-    fresh = insert_if_absent(extracted.drop("sale_id"), facts, ["invoice_id"])
+    nds_ids = ["sale_id", "is_transferred"] + [e[3] for e in ENTITIES]
+    fresh = insert_if_absent(extracted.drop(*nds_ids), facts, ["invoice_id"])
     keyed = resolve_star_keys(fresh, wh.tables(DDS_DIMENSIONS))
     cols = [c for c in TABLES["fact_sales"].columns if c != "sale_id"]
     numbered = with_sequence_ids(keyed.select(*cols), "sale_id", max_id(facts, "sale_id"), ["invoice_id"])
@@ -119,7 +121,7 @@ def load_star(wh: Warehouse, extracted: DataFrame) -> int:
 
 def extract_pending(wh: Warehouse) -> DataFrame:
     """Pending, fully resolvable sales with their labels, materialized once."""
-    return denormalize_sales(sales_with_flags(wh), wh.tables(NDS_LOOKUPS)).checkpoint(eager=True)
+    return materialize(denormalize_sales(sales_with_flags(wh), wh.tables(NDS_LOOKUPS)), "extracted")
 
 
 def record_marks(wh: Warehouse, extracted: DataFrame, run: LoadRun) -> None:
@@ -129,7 +131,6 @@ def record_marks(wh: Warehouse, extracted: DataFrame, run: LoadRun) -> None:
 def incremental_transfer(wh: Warehouse, audit: AuditLog | None = None) -> TransferReport:
     """Move pending sales into the star and mark them; an empty batch
     succeeds with row count 0. The audited row count is the rows extracted."""
-    wh.create_tables()
     audit = audit or AuditLog(wh)
     with audit.open(*TRANSFER_STAGE, message="transferring pending sales") as run:
         extracted = extract_pending(wh)

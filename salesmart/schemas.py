@@ -195,7 +195,7 @@ LOAD_STATUS_SCHEMA = T.StructType([
 # Ledger of landed files whose rows were accepted into the normalized store.
 PROCESSED_FILES_SCHEMA = T.StructType([
     _f("file_name", STR, False), _f("size_bytes", LONG), _f("landed_at", TS),
-    _f("load_id", LONG), _f("rows_clean", LONG),
+    _f("load_id", LONG), _f("rows_clean", LONG), _f("rows_new", LONG),
 ])
 
 # Ledger of invoices marked transferred; it stands in for an UPDATE of Sales.

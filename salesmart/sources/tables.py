@@ -48,9 +48,13 @@ class Warehouse:
         return created
 
     def table(self, name: str) -> DataFrame:
-        """Read a stored table by name, with its declared schema."""
+        """Read a stored table by name, with its declared schema. A table
+        that was never written reads as empty."""
         spec = self.spec(name)
-        return self.spark.read.schema(spec.schema).parquet(self.path(name)).select(*spec.columns)
+        try:
+            return self.spark.read.schema(spec.schema).parquet(self.path(name)).select(*spec.columns)
+        except AnalysisException:
+            return self.spark.createDataFrame([], spec.schema)
 
     def tables(self, names: list[str]) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}
