@@ -103,6 +103,15 @@ def store_new_sales(wh: Warehouse, clean: DataFrame, files: DataFrame) -> DataFr
     return keyed.groupBy(F.col("feed_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_new"))
 
 
+def chosen_sales_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The line an ingest into an empty store would keep for each invoice:
+    the earliest-arriving cleaned line among accepted files."""
+    dedup, report = judge_batch(lines, files)
+    accepted = report.where("accepted").select(F.col("file_name").alias("feed_file"))
+    clean = dedup.join(accepted, "feed_file", "left_semi").select(*ROW_ID, *converted_columns())
+    return first_row_per_key(clean, files).drop("feed_file", "line_no")
+
+
 def ingest_landing_files(
     wh: Warehouse, lines: DataFrame, files: DataFrame, audit: AuditLog | None = None
 ) -> IngestReport:
