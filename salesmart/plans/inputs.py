@@ -19,11 +19,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed sales lines ``(feed_file, line_no, <17 cells>)``.
 
-    Two stored lines with the same file and line number are copies of one
-    line, so they are collapsed here (a partial aggregate on that key).
+    Two stored lines with the same file and line number are whole copies of
+    one line, so a plain ``distinct`` collapses them: a hash aggregate with
+    a map-side partial step, no sort.
     """
     lines = read_input(spark, data_dir, "sales_feed").select("feed_file", "line_no", *DATA_COLUMNS)
-    return lines.dropDuplicates(["feed_file", "line_no"])
+    return lines.distinct()
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

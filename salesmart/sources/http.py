@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -81,49 +80,50 @@ def register(spark) -> None:
     spark.dataSource.register(HttpCsvSource)
 
 
-def _records(text: str) -> Iterator[list[str]]:
-    """CSV records of a body; a body cut off inside a quoted field keeps
-    the cut field as it stands."""
-    reader = csv.reader(io.StringIO(text), delimiter=",", quotechar='"', doublequote=True)
-    try:
-        yield from reader
-    except csv.Error:
-        tail = text.rsplit("\n", 1)[-1]
-        yield next(csv.reader([tail + '"']))
-
-
-def _parse_body(response_id: int, body: str) -> list[tuple]:
-    """Rows of one headed CSV body, bound to the 17 columns by header name."""
-    text = body.replace("\r\n", "\n")
-    rows = []
-    header = None
-    line_no = 0
-    for record in _records(text):
-        if not record or record == [""]:
-            continue
-        if header is None:
-            names = [f.replace(MISDECODED_BOM, "") for f in record]
-            if names and names[0].startswith(REAL_BOM):
-                names[0] = names[0][1:]
-            header = {HEADER_MAP.get(n, n): i for i, n in enumerate(names)}
-            continue
-        line_no += 1
-        cells = []
-        for c in DATA_COLUMNS:
-            i = header.get(c)
-            v = record[i] if i is not None and i < len(record) else None
-            cells.append(None if v is None or v in _NULLS else v)
-        rows.append((response_id, line_no, *cells))
-    return rows
-
-
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["response_id", "line_no", *DATA_COLUMNS]
-    for batch in batches:
-        out = []
-        for rid, body in zip(batch["response_id"], batch["body"]):
-            out.extend(_parse_body(int(rid), body))
-        yield pd.DataFrame(out, columns=cols)
+def body_parser(header_map: dict[str, str], columns: list[str], null_tokens: frozenset,
+                bom_texts: tuple[str, str]):
+    """A self-contained ``mapInPandas`` function (shipped by value to the
+    workers) that parses headed CSV bodies into rows bound by header name."""
+
+    def records(text: str):
+        # A body cut off inside a quoted field keeps the cut field as it stands.
+        reader = csv.reader(io.StringIO(text), delimiter=",", quotechar='"', doublequote=True)
+        try:
+            yield from reader
+        except csv.Error:
+            tail = text.rsplit("\n", 1)[-1]
+            yield next(csv.reader([tail + '"']))
+
+    def parse_body(response_id: int, body: str) -> list[tuple]:
+        misdecoded, real = bom_texts
+        rows, header, line_no = [], None, 0
+        for record in records(body.replace("\r\n", "\n")):
+            if not record or record == [""]:
+                continue
+            if header is None:
+                names = [f.replace(misdecoded, "") for f in record]
+                if names and names[0].startswith(real):
+                    names[0] = names[0][1:]
+                header = {header_map.get(n, n): i for i, n in enumerate(names)}
+                continue
+            line_no += 1
+            cells = []
+            for c in columns:
+                i = header.get(c)
+                v = record[i] if i is not None and i < len(record) else None
+                cells.append(None if v is None or v in null_tokens else v)
+            rows.append((response_id, line_no, *cells))
+        return rows
+
+    def parse(batches):
+        out_cols = ["response_id", "line_no", *columns]
+        for batch in batches:
+            out = []
+            for rid, body in zip(batch["response_id"], batch["body"]):
+                out.extend(parse_body(int(rid), body))
+            yield pd.DataFrame(out, columns=out_cols)
+
+    return parse
 
 
 def succeeded(responses: DataFrame) -> DataFrame:
@@ -135,7 +135,8 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     with status 200 and a body. A body is one bounded feed answer; each is
     parsed inside one task with Python's CSV reader."""
     ok = succeeded(responses).select("response_id", "body")
-    return ok.mapInPandas(_parse_batches, BODY_LINE_SCHEMA)
+    parser = body_parser(dict(HEADER_MAP), list(DATA_COLUMNS), _NULLS, (MISDECODED_BOM, REAL_BOM))
+    return ok.mapInPandas(parser, BODY_LINE_SCHEMA)
 
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
