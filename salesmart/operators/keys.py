@@ -86,6 +86,37 @@ def entity_members(rows: DataFrame, row_cols: tuple[str, ...], key_cols: tuple[s
     return rows.select(*[F.col(r).alias(k) for r, k in zip(row_cols, key_cols)]).distinct()
 
 
+def stacked_members(rows: DataFrame, entities: list[tuple[str, tuple[str, ...]]]) -> DataFrame:
+    """Distinct members of several entities in one pass over ``rows``:
+    ``(entity, _k0, _k1)`` with every key as text (a second key column only
+    for two-column keys). One explode and one partial aggregate replace a
+    separate scan per entity."""
+    width = max(len(cols) for _e, cols in entities)
+    items = []
+    for entity, cols in entities:
+        keys = [F.col(c).cast("string") for c in cols] + [F.lit(None).cast("string")] * (width - len(cols))
+        items.append(F.struct(F.lit(entity).alias("entity"), *[k.alias(f"_k{i}") for i, k in enumerate(keys)]))
+    return rows.select(F.explode(F.array(*items)).alias("_m")).select("_m.*").distinct()
+
+
+def members_of(stacked: DataFrame, entity: str, key_cols: tuple[str, ...], types: dict[str, str] | None = None) -> DataFrame:
+    """One entity's members from ``stacked_members``, under its stored key names."""
+    types = types or {}
+    return stacked.where(F.col("entity") == entity).select(
+        *[F.col(f"_k{i}").cast(types.get(k, "string")).alias(k) for i, k in enumerate(key_cols)]
+    )
+
+
+def max_ids(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Largest stored id of several tables in one job: ``{name: max}``."""
+    parts = [df.agg(F.max(id_col).cast("long").alias("m")).select(F.lit(name).alias("t"), "m")
+             for name, (df, id_col) in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r.t: int(r.m or 0) for r in out.collect()}
+
+
 def new_members(candidates: DataFrame, stored: DataFrame, key_cols: tuple[str, ...]) -> DataFrame:
     """Members not yet stored; stored members are never changed."""
     return candidates.join(stored.select(*key_cols), list(key_cols), "left_anti")

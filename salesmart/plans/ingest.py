@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from salesmart.operators.audit import AuditLog
 from salesmart.operators.clean import ROW_ID, conform_types, converted_columns, deduplicated_lines
 from salesmart.operators.keys import (
-    entity_members, first_row_per_key, insert_if_absent, max_id, new_members, resolve_ids,
-    with_dense_ids, with_sequence_ids,
+    first_row_per_key, insert_if_absent, max_id, max_ids, members_of, new_members, resolve_ids,
+    stacked_members, with_dense_ids, with_sequence_ids,
 )
 from salesmart.operators.quality import length_violations, type_range_violations, violation_count
 from salesmart.schemas import DATA_COLUMNS, ENTITIES, TABLES
@@ -72,15 +72,16 @@ def judge_batch(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFram
     return dedup, report
 
 
-def add_lookup_members(wh: Warehouse, clean: DataFrame, tables: list[str] | None = None) -> None:
+def add_lookup_members(wh: Warehouse, clean: DataFrame) -> None:
     """Append members of ``clean`` not yet in the five NDS lookups, numbered
-    above each lookup's current maximum in natural-key order."""
-    for _entity, nds, _dds, id_col, row_cols, key_cols in ENTITIES:
-        if tables is not None and nds not in tables:
-            continue
-        stored = wh.table(nds)
-        fresh = new_members(entity_members(clean, row_cols, key_cols), stored, key_cols)
-        wh.append(nds, with_dense_ids(fresh, id_col, list(key_cols), max_id(stored, id_col)))
+    above each lookup's current maximum in natural-key order. All members
+    are found in one pass over the batch."""
+    stacked = materialize(stacked_members(clean, [(e[1], e[4]) for e in ENTITIES]), "members")
+    stored = {e[1]: wh.table(e[1]) for e in ENTITIES}
+    tops = max_ids({e[1]: (stored[e[1]], e[3]) for e in ENTITIES})
+    for _entity, nds, _dds, id_col, _row_cols, key_cols in ENTITIES:
+        fresh = new_members(members_of(stacked, nds, key_cols), stored[nds], key_cols)
+        wh.append(nds, with_dense_ids(fresh, id_col, list(key_cols), tops[nds]))
 
 
 def sales_rows(chosen: DataFrame, lookups: dict[str, DataFrame], extra: tuple[str, ...] = ()) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from salesmart.functions import date_parts, time_parts, weekday_name
 from salesmart.operators.audit import AuditLog, LoadRun
 from salesmart.operators.keys import (
-    entity_members, insert_if_absent, max_id, new_members, resolve_ids, with_dense_ids,
-    with_sequence_ids,
+    insert_if_absent, max_id, max_ids, members_of, new_members, resolve_ids, stacked_members,
+    with_dense_ids, with_sequence_ids,
 )
 from salesmart.schemas import ENTITIES, STAR_COLUMNS, TABLES
 from salesmart.session import materialize
@@ -82,18 +82,21 @@ def time_members(times: DataFrame) -> DataFrame:
 
 
 def add_dimension_members(wh: Warehouse, extracted: DataFrame) -> None:
-    """Append members of the extracted sales missing from the seven dimensions."""
-    for _entity, _nds, dds, id_col, _row, key_cols in ENTITIES:
-        stored = wh.table(dds)
-        fresh = new_members(entity_members(extracted, key_cols, key_cols), stored, key_cols)
-        wh.append(dds, with_dense_ids(fresh, id_col, list(key_cols), max_id(stored, id_col)))
-    for dim, key, id_col, build in [
-        ("dim_date", "date", "date_id", date_members),
-        ("dim_time", "time", "time_id", time_members),
-    ]:
-        stored = wh.table(dim)
-        fresh = new_members(extracted.select(key).distinct(), stored, (key,))
-        wh.append(dim, with_dense_ids(build(fresh), id_col, [key], max_id(stored, id_col)))
+    """Append members of the extracted sales missing from the seven
+    dimensions; all members are found in one pass over the batch."""
+    label_dims = [(e[2], e[5], e[3]) for e in ENTITIES]
+    calendar_dims = [("dim_date", ("date",), "date_id"), ("dim_time", ("time",), "time_id")]
+    every = label_dims + calendar_dims
+    stacked = materialize(stacked_members(extracted, [(d, k) for d, k, _i in every]), "members")
+    stored = {d: wh.table(d) for d, _k, _i in every}
+    tops = max_ids({d: (stored[d], i) for d, _k, i in every})
+    for dim, key_cols, id_col in label_dims:
+        fresh = new_members(members_of(stacked, dim, key_cols), stored[dim], key_cols)
+        wh.append(dim, with_dense_ids(fresh, id_col, list(key_cols), tops[dim]))
+    for (dim, key_cols, id_col), build in zip(calendar_dims, (date_members, time_members)):
+        types = {"date": "date"}
+        fresh = new_members(members_of(stacked, dim, key_cols, types), stored[dim], key_cols)
+        wh.append(dim, with_dense_ids(build(fresh), id_col, list(key_cols), tops[dim]))
 
 
 def resolve_star_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
