@@ -117,6 +117,17 @@ def max_ids(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
     return {r.t: int(r.m or 0) for r in out.collect()}
 
 
+def run_concurrently(tasks: list) -> None:
+    """Run independent writes as concurrent Spark jobs (one driver thread
+    each); the first failure is raised after all have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    for f in futures:
+        f.result()
+
+
 def new_members(candidates: DataFrame, stored: DataFrame, key_cols: tuple[str, ...]) -> DataFrame:
     """Members not yet stored; stored members are never changed."""
     return candidates.join(stored.select(*key_cols), list(key_cols), "left_anti")

@@ -20,7 +20,7 @@ from salesmart.operators.audit import AuditLog
 from salesmart.operators.clean import ROW_ID, conform_types, converted_columns, deduplicated_lines
 from salesmart.operators.keys import (
     first_row_per_key, insert_if_absent, max_id, max_ids, members_of, new_members, resolve_ids,
-    stacked_members, with_dense_ids, with_sequence_ids,
+    run_concurrently, stacked_members, with_dense_ids, with_sequence_ids,
 )
 from salesmart.operators.quality import length_violations, type_range_violations, violation_count
 from salesmart.schemas import DATA_COLUMNS, ENTITIES, TABLES
@@ -79,9 +79,11 @@ def add_lookup_members(wh: Warehouse, clean: DataFrame) -> None:
     stacked = materialize(stacked_members(clean, [(e[1], e[4]) for e in ENTITIES]), "members")
     stored = {e[1]: wh.table(e[1]) for e in ENTITIES}
     tops = max_ids({e[1]: (stored[e[1]], e[3]) for e in ENTITIES})
-    for _entity, nds, _dds, id_col, _row_cols, key_cols in ENTITIES:
+    def add(nds: str, id_col: str, key_cols: tuple[str, ...]):
         fresh = new_members(members_of(stacked, nds, key_cols), stored[nds], key_cols)
-        wh.append(nds, with_dense_ids(fresh, id_col, list(key_cols), tops[nds]))
+        return lambda: wh.append(nds, with_dense_ids(fresh, id_col, list(key_cols), tops[nds]))
+
+    run_concurrently([add(e[1], e[3], e[5]) for e in ENTITIES])
 
 
 def sales_rows(chosen: DataFrame, lookups: dict[str, DataFrame], extra: tuple[str, ...] = ()) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from salesmart.functions import date_parts, time_parts, weekday_name
 from salesmart.operators.audit import AuditLog, LoadRun
 from salesmart.operators.keys import (
-    insert_if_absent, max_id, max_ids, members_of, new_members, resolve_ids, stacked_members,
-    with_dense_ids, with_sequence_ids,
+    insert_if_absent, max_id, max_ids, members_of, new_members, resolve_ids, run_concurrently,
+    stacked_members, with_dense_ids, with_sequence_ids,
 )
 from salesmart.schemas import ENTITIES, STAR_COLUMNS, TABLES
 from salesmart.session import materialize
@@ -90,13 +90,14 @@ def add_dimension_members(wh: Warehouse, extracted: DataFrame) -> None:
     stacked = materialize(stacked_members(extracted, [(d, k) for d, k, _i in every]), "members")
     stored = {d: wh.table(d) for d, _k, _i in every}
     tops = max_ids({d: (stored[d], i) for d, _k, i in every})
-    for dim, key_cols, id_col in label_dims:
-        fresh = new_members(members_of(stacked, dim, key_cols), stored[dim], key_cols)
-        wh.append(dim, with_dense_ids(fresh, id_col, list(key_cols), tops[dim]))
-    for (dim, key_cols, id_col), build in zip(calendar_dims, (date_members, time_members)):
-        types = {"date": "date"}
-        fresh = new_members(members_of(stacked, dim, key_cols, types), stored[dim], key_cols)
-        wh.append(dim, with_dense_ids(build(fresh), id_col, list(key_cols), tops[dim]))
+    builders = {"dim_date": date_members, "dim_time": time_members}
+
+    def add(dim: str, key_cols: tuple[str, ...], id_col: str):
+        fresh = new_members(members_of(stacked, dim, key_cols, {"date": "date"}), stored[dim], key_cols)
+        rows = builders[dim](fresh) if dim in builders else fresh
+        return lambda: wh.append(dim, with_dense_ids(rows, id_col, list(key_cols), tops[dim]))
+
+    run_concurrently([add(d, k, i) for d, k, i in every])
 
 
 def resolve_star_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
