@@ -77,21 +77,26 @@ def parse_date_flexible(col: Column | str) -> Column:
     return F.coalesce(parse_date(c), F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd")))
 
 
+def _two(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
+
+
 def parse_time(col: Column | str) -> Column:
-    """24-hour ``H:mm`` / ``H:mm:ss`` or 12-hour ``h:mm AM|PM`` as ``HH:mm:ss``."""
+    """24-hour ``H:mm`` / ``H:mm:ss`` or 12-hour ``h:mm AM|PM`` as ``HH:mm:ss``.
+
+    Two anchored pattern tests pick the form; the fields then come from a
+    plain split, which is much cheaper than regex group extraction."""
     c = _c(col)
-    h24 = F.regexp_extract(c, _TIME_24, 1).try_cast("int")
-    m24 = F.regexp_extract(c, _TIME_24, 2).try_cast("int")
-    s24 = F.coalesce(F.regexp_extract(c, _TIME_24, 4).try_cast("int"), F.lit(0))
-    ok24 = c.rlike(_TIME_24) & (h24 <= 23) & (m24 <= 59) & (s24 <= 59)
-    h12 = F.regexp_extract(c, _TIME_12, 1).try_cast("int")
-    m12 = F.regexp_extract(c, _TIME_12, 2).try_cast("int")
-    pm = F.regexp_extract(c, _TIME_12, 3) == "PM"
-    ok12 = c.rlike(_TIME_12) & (h12 >= 1) & (h12 <= 12) & (m12 <= 59)
-    hour12 = (h12 % 12) + F.when(pm, 12).otherwise(0)
+    parts = F.split(c, ":")
+    hour = parts.getItem(0).try_cast("int")
+    minute = F.substring(F.try_element_at(parts, F.lit(2)), 1, 2).try_cast("int")
+    second = F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(0))
+    ok24 = c.rlike(_TIME_24) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    ok12 = c.rlike(_TIME_12) & (hour >= 1) & (hour <= 12) & (minute <= 59)
+    hour12 = (hour % 12) + F.when(F.endswith(c, F.lit("PM")), 12).otherwise(0)
     return (
-        F.when(ok24, F.format_string("%02d:%02d:%02d", h24, m24, s24))
-        .when(ok12, F.format_string("%02d:%02d:00", hour12, m12))
+        F.when(ok24, F.concat_ws(":", _two(hour), _two(minute), _two(second)))
+        .when(ok12, F.concat_ws(":", _two(hour12), _two(minute), F.lit("00")))
     )
 
 

@@ -22,8 +22,10 @@ def test_parse_date_flexible_falls_back_to_iso(spark):
 
 
 def test_parse_time_forms(spark):
-    got = one(spark, ["6:05", "23:55", "18:33:14", "4:05 PM", "12:00 AM", "12:30 PM", "25:00", " 6:05", "6:5", "13:00 PM"], SF.parse_time)
-    assert got == ["06:05:00", "23:55:00", "18:33:14", "16:05:00", "00:00:00", "12:30:00", None, None, None, None]
+    got = one(spark, ["6:05", "23:55", "18:33:14", "4:05 PM", "12:00 AM", "12:30 PM", "25:00", " 6:05", "6:5",
+                      "13:00 PM", "N/A", "", "4:05 pm", "6:05:60", "1:2:3:4"], SF.parse_time)
+    assert got == ["06:05:00", "23:55:00", "18:33:14", "16:05:00", "00:00:00", "12:30:00", None, None, None,
+                   None, None, None, None, None, None]
 
 
 def test_decimal_and_quantity_parsing(spark):
