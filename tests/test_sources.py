@@ -42,7 +42,7 @@ def test_null_tokens_read_as_null(spark, scratch):
 
 def test_sink_round_trip(spark, scratch):
     lines = lines_df(spark, {"x.csv": EDGE_LINES, "y.csv": EDGE_LINES[:2]})
-    quoted = spark.createDataFrame([("z.csv", 1, *(['a,"b"'] + ["v"] * 16))], RAW_ROW_SCHEMA)
+    quoted = spark.createDataFrame([("z.csv", 1, *(['a,"b"', " padded ", "two\nlines"] + ["v"] * 14))], RAW_ROW_SCHEMA)
     lines = lines.unionByName(quoted)
     path = os.path.join(scratch, "out")
     write_sales_csv(lines, path)
