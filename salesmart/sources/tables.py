@@ -81,3 +81,41 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows to a table; existing rows are never rewritten."""
         self.conform(name, rows).write.mode("append").parquet(self.path(name))
+
+
+class JdbcStore:
+    """The same table interface over an external database through JDBC.
+
+    Reads are split into ``partitions`` ranges of the table's key so that
+    executors read in parallel; appends bind by name like ``Warehouse``.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str], partitions: int = 8):
+        self.spark = spark
+        self.url = url
+        self.properties = dict(properties)
+        self.partitions = partitions
+
+    def spec(self, name: str) -> TableSpec:
+        return TABLES[name]
+
+    def table(self, name: str) -> DataFrame:
+        spec = self.spec(name)
+        key = spec.key[0]
+        bounds = self.spark.read.jdbc(
+            self.url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) b", properties=self.properties
+        ).first()
+        if bounds is None or bounds["lo"] is None or spec.schema[key].dataType.typeName() not in ("long", "integer"):
+            df = self.spark.read.jdbc(self.url, name, properties=self.properties)
+        else:
+            df = self.spark.read.jdbc(
+                self.url, name, column=key, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+                numPartitions=self.partitions, properties=self.properties,
+            )
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+
+    def tables(self, names: list[str]) -> dict[str, DataFrame]:
+        return {n: self.table(n) for n in names}
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        Warehouse.conform(self, name, rows).write.jdbc(self.url, name, mode="append", properties=self.properties)
