@@ -101,7 +101,7 @@ def store_new_sales(wh: Warehouse, clean: DataFrame, files: DataFrame) -> DataFr
     stored = wh.table("Sales")
     chosen = insert_if_absent(first_row_per_key(clean, files), stored, ["invoice_id"])
     rows = sales_rows(chosen.drop("line_no"), wh.tables(NDS_LOOKUPS), extra=("feed_file",))
-    keyed = with_sequence_ids(rows, "sale_id", max_id(stored, "sale_id"), ["invoice_id"])
+    keyed = with_sequence_ids(rows, "sale_id", max_id(stored, "sale_id"))
     wh.append("Sales", keyed.drop("feed_file"))
     return keyed.groupBy(F.col("feed_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_new"))
 

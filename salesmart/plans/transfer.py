@@ -118,7 +118,7 @@ def load_star(wh: Warehouse, extracted: DataFrame) -> int:
     fresh = insert_if_absent(extracted.drop(*nds_ids), facts, ["invoice_id"])
     keyed = resolve_star_keys(fresh, wh.tables(DDS_DIMENSIONS))
     cols = [c for c in TABLES["fact_sales"].columns if c != "sale_id"]
-    numbered = with_sequence_ids(keyed.select(*cols), "sale_id", max_id(facts, "sale_id"), ["invoice_id"])
+    numbered = with_sequence_ids(keyed.select(*cols), "sale_id", max_id(facts, "sale_id"))
     wh.append("fact_sales", numbered)
     return numbered.count()
 
