@@ -93,6 +93,12 @@ def violation_count() -> Column:
     return reduce(lambda a, b: a + b, parts)
 
 
+def file_line_counts(lines: DataFrame) -> DataFrame:
+    """Distinct data lines per file; stored copies of a line count once.
+    Only the two key columns are shuffled."""
+    return lines.select("feed_file", "line_no").distinct().groupBy("feed_file").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def validate_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Judge every landed file: its data rows, cleaned rows and rule
     violations; a file is accepted only when it has no violation.
@@ -100,7 +106,7 @@ def validate_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     Per-file counts are partial aggregates, and the file list joins them
     once, so header-only files report zeros.
     """
-    read = lines.groupBy("feed_file").agg(F.count(F.lit(1)).alias("rows"))
+    read = file_line_counts(lines)
     judged = (
         deduplicated_lines(lines)
         .groupBy("feed_file")

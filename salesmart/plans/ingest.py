@@ -22,7 +22,9 @@ from salesmart.operators.keys import (
     first_row_per_key, insert_if_absent, max_id, max_ids, members_of, new_members, resolve_ids,
     run_concurrently, stacked_members, with_dense_ids, with_sequence_ids,
 )
-from salesmart.operators.quality import length_violations, type_range_violations, violation_count
+from salesmart.operators.quality import (
+    file_line_counts, length_violations, type_range_violations, violation_count,
+)
 from salesmart.schemas import DATA_COLUMNS, ENTITIES, TABLES
 from salesmart.session import materialize
 from salesmart.sources.tables import Warehouse
@@ -53,7 +55,7 @@ def judge_batch(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFram
     never replays the raw scan."""
     batch = lines.join(files.select(F.col("file_name").alias("feed_file")), "feed_file", "left_semi")
     dedup = materialize(deduplicated_lines(batch).withColumn("_violations", violation_count()), "batch")
-    read = batch.groupBy("feed_file").agg(F.count(F.lit(1)).alias("rows"))
+    read = file_line_counts(batch)
     judged = dedup.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("clean_rows"), F.sum("_violations").alias("violations")
     )
@@ -121,7 +123,7 @@ def ingest_landing_files(
     """Load the landed files not processed yet into the normalized store.
 
     ``lines`` holds ``(feed_file, line_no, <17 text cells>)`` bound by header
-    name; ``files`` is the landing manifest with ``file_name`` and
+    name (stored copies of a line are harmless); ``files`` is the landing manifest with ``file_name`` and
     ``landed_at`` (and optionally ``size_bytes``). Write order: lookups,
     Sales, quarantine, then the processed-files ledger, so a stop at any
     point is repaired by simply running again.

@@ -27,6 +27,17 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.distinct()
 
 
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed sales lines as stored, copies included.
+
+    For jobs that collapse lines per file by their cells anyway (cleaning,
+    loads, file verdicts): a copy shares its file, line number and cells with
+    the line it copies, so it changes none of their results, and skipping
+    ``landed_lines``'s ``distinct`` saves a full shuffle of the feed.
+    """
+    return read_input(spark, data_dir, "sales_feed").select("feed_file", "line_no", *DATA_COLUMNS)
+
+
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed file: name, feed, landing time, header and size."""
     return read_input(spark, data_dir, "feed_files")

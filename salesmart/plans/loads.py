@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.audit import AuditLog
 from salesmart.plans.ingest import NDS_LOOKUPS, ingest_landing_files
-from salesmart.plans.inputs import landed_lines, landing_manifest
+from salesmart.plans.inputs import landing_manifest, raw_lines
 from salesmart.plans.nightly import nightly_load
 from salesmart.plans.transfer import (
     DDS_DIMENSIONS, denormalize_sales, incremental_transfer, resolve_star_keys, sales_with_flags,
@@ -24,6 +24,7 @@ from salesmart.plans.transfer import (
 )
 from salesmart.operators.clean import clean_sales
 from salesmart.operators.keys import first_row_per_key, max_id
+from salesmart.operators.quality import file_line_counts
 from salesmart.schemas import ENTITIES, TABLES
 from salesmart.session import materialize, scratch_dir
 from salesmart.sources.tables import Warehouse
@@ -46,14 +47,14 @@ def landed_from(files: DataFrame, cutoff: dt.date) -> DataFrame:
 def ingested_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse after one ingest of every landed file."""
     wh = new_warehouse(spark)
-    ingest_landing_files(wh, landed_lines(spark, data_dir), landing_manifest(spark, data_dir))
+    ingest_landing_files(wh, raw_lines(spark, data_dir), landing_manifest(spark, data_dir))
     return wh
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse after one nightly load (ingest, then transfer) of every file."""
     wh = new_warehouse(spark)
-    nightly_load(wh, landed_lines(spark, data_dir), landing_manifest(spark, data_dir))
+    nightly_load(wh, raw_lines(spark, data_dir), landing_manifest(spark, data_dir))
     return wh
 
 
@@ -92,7 +93,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch ids after two ingests split at 2019-03-01: ids of the first
     load are kept, members of the second are numbered above them."""
     wh = new_warehouse(spark)
-    lines, files = landed_lines(spark, data_dir), landing_manifest(spark, data_dir)
+    lines, files = raw_lines(spark, data_dir), landing_manifest(spark, data_dir)
     audit = AuditLog(wh)
     cutoff = dt.date(2019, 3, 1)
     ingest_landing_files(wh, lines, landed_before(files, cutoff), audit)
@@ -106,7 +107,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     every value. Sale ids rise from load to load, so the first load's
     largest id separates the two origins."""
     wh = new_warehouse(spark)
-    lines, files = landed_lines(spark, data_dir), landing_manifest(spark, data_dir)
+    lines, files = raw_lines(spark, data_dir), landing_manifest(spark, data_dir)
     audit = AuditLog(wh)
     ingest_landing_files(wh, lines, landed_before(files, dt.date(2019, 3, 15)), audit)
     boundary = max_id(wh.table("Sales"), "sale_id")
@@ -127,7 +128,7 @@ def default_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flags_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     wh = new_warehouse(spark)
-    lines, files = landed_lines(spark, data_dir), landing_manifest(spark, data_dir)
+    lines, files = raw_lines(spark, data_dir), landing_manifest(spark, data_dir)
     audit = AuditLog(wh)
     cutoff = dt.date(2019, 3, 15)
     ingest_landing_files(wh, lines, landed_before(files, cutoff), audit)
@@ -139,10 +140,10 @@ def flags_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: rows read, rows left after cleaning and invoices the
     ingest stored from it (0 for rejected files)."""
-    lines, files = landed_lines(spark, data_dir), landing_manifest(spark, data_dir)
+    lines, files = raw_lines(spark, data_dir), landing_manifest(spark, data_dir)
     wh = new_warehouse(spark)
     ingest_landing_files(wh, lines, files)
-    read = lines.groupBy(F.col("feed_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_read"))
+    read = file_line_counts(lines).select(F.col("feed_file").alias("file_name"), F.col("rows").alias("rows_read"))
     cleaned = clean_sales(lines).groupBy(F.col("feed_file").alias("file_name")).agg(
         F.count(F.lit(1)).alias("rows_clean"))
     stored = wh.table("processed_files").select("file_name", "rows_new")
@@ -168,7 +169,7 @@ def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_with_file(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
     """Stored Sales rows with the file whose line was chosen for them."""
-    lines, files = landed_lines(spark, data_dir), landing_manifest(spark, data_dir)
+    lines, files = raw_lines(spark, data_dir), landing_manifest(spark, data_dir)
     accepted = wh.table("processed_files").select(F.col("file_name").alias("feed_file"))
     chosen = first_row_per_key(clean_sales(lines).join(accepted, "feed_file", "left_semi"), files)
     return wh.table("Sales").join(

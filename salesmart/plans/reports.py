@@ -20,7 +20,7 @@ from salesmart.functions import date_parts as date_part_columns
 from salesmart.functions import time_parts as time_part_columns
 from salesmart.functions import weekday_name as weekday_column
 from salesmart.operators import analysis, audit, clean, keys, quality
-from salesmart.plans.inputs import landed_lines, landing_manifest, load_events
+from salesmart.plans.inputs import landed_lines, landing_manifest, load_events, raw_lines
 from salesmart.schemas import DECIMAL_MEASURES, ENTITIES, LABEL_COLUMNS
 from salesmart.session import materialize
 
@@ -118,12 +118,12 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, deduplicated and converted sales lines."""
-    return clean.clean_sales(landed_lines(spark, data_dir))
+    return clean.clean_sales(raw_lines(spark, data_dir))
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven model features of every cleaned line."""
-    return clean.project_features(clean.clean_sales(landed_lines(spark, data_dir)))
+    return clean.project_features(clean.clean_sales(raw_lines(spark, data_dir)))
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest-arriving cleaned line of every invoice."""
-    lines = clean.clean_sales(landed_lines(spark, data_dir))
+    lines = clean.clean_sales(raw_lines(spark, data_dir))
     return keys.first_row_per_key(lines, landing_manifest(spark, data_dir))
 
 
@@ -151,7 +151,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct members of the five entities in all cleaned lines."""
-    lines = clean.clean_sales(landed_lines(spark, data_dir))
+    lines = clean.clean_sales(raw_lines(spark, data_dir))
     members = F.array(*[
         F.struct(F.lit(entity).alias("entity"), F.concat_ws("|", *[F.col(c) for c in row_cols]).alias("member"))
         for entity, _nds, _dds, _id, row_cols, _keys in ENTITIES
@@ -206,7 +206,7 @@ def derive_gross_income_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_invoice_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed invoice number split and formatted again."""
     pattern = r"^([0-9]{3})-([0-9]{2})-([0-9]{4})$"
-    raw = landed_lines(spark, data_dir).select(F.col("invoice_id").alias("raw")).where(F.col("raw").rlike(pattern)).distinct()
+    raw = raw_lines(spark, data_dir).select(F.col("invoice_id").alias("raw")).where(F.col("raw").rlike(pattern)).distinct()
     parts = [F.regexp_extract("raw", pattern, i).cast("int").alias(n) for i, n in [(1, "a"), (2, "b"), (3, "c")]]
     return raw.select("raw", *parts).withColumn("formatted", format_invoice_id(F.col("a"), F.col("b"), F.col("c")))
 
@@ -214,7 +214,7 @@ def format_invoice_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_date_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wire format of every distinct cleaned (date, time) pair."""
     pairs = (
-        clean.clean_sales(landed_lines(spark, data_dir)).select("date", "time")
+        clean.clean_sales(raw_lines(spark, data_dir)).select("date", "time")
         .where(F.col("date").isNotNull() & F.col("time").isNotNull()).distinct()
     )
     return pairs.select("date", "time", format_date(F.col("date")).alias("date_text"),
@@ -225,7 +225,7 @@ def format_date_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_cells(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return landed_lines(spark, data_dir).select(F.col(column).alias("raw")).where(F.col("raw").isNotNull()).distinct()
+    return raw_lines(spark, data_dir).select(F.col(column).alias("raw")).where(F.col("raw").isNotNull()).distinct()
 
 
 def parse_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +279,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned text cells longer than their stored column."""
-    return quality.check_length(landed_lines(spark, data_dir))
+    return quality.check_length(raw_lines(spark, data_dir))
 
 
 def check_type_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,4 +289,4 @@ def check_type_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_landing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file verdict: rows, cleaned rows, violations, accepted."""
-    return quality.validate_files(landed_lines(spark, data_dir), landing_manifest(spark, data_dir))
+    return quality.validate_files(raw_lines(spark, data_dir), landing_manifest(spark, data_dir))

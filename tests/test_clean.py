@@ -66,3 +66,11 @@ def test_validate_files_accepts_only_clean_files(spark):
     files = manifest_df(spark, ["ok.csv", "bad.csv", "empty.csv"])
     got = {r.file_name: (r.rows, r.clean_rows, r.violations, r.accepted) for r in quality.validate_files(lines, files).collect()}
     assert got == {"ok.csv": (7, 4, 0, True), "bad.csv": (1, 1, 1, False), "empty.csv": (0, 0, 0, True)}
+
+
+def test_stored_copies_of_a_line_change_no_verdict_or_cleaned_line(spark):
+    lines = lines_df(spark, {"ok.csv": EDGE_LINES})
+    doubled = lines.unionByName(lines.where("line_no IN (1, 3)"))
+    files = manifest_df(spark, ["ok.csv"])
+    assert quality.validate_files(doubled, files).collect() == quality.validate_files(lines, files).collect()
+    assert sorted(map(tuple, clean.clean_sales(doubled).collect())) == sorted(map(tuple, clean.clean_sales(lines).collect()))
