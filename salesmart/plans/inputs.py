@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.schemas import DATA_COLUMNS
+from salesmart.session import spread
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,7 +24,7 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     one line, so a plain ``distinct`` collapses them: a hash aggregate with
     a map-side partial step, no sort.
     """
-    lines = read_input(spark, data_dir, "sales_feed").select("feed_file", "line_no", *DATA_COLUMNS)
+    lines = spread(read_input(spark, data_dir, "sales_feed")).select("feed_file", "line_no", *DATA_COLUMNS)
     return lines.distinct()
 
 
@@ -35,7 +36,7 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     the line it copies, so it changes none of their results, and skipping
     ``landed_lines``'s ``distinct`` saves a full shuffle of the feed.
     """
-    return read_input(spark, data_dir, "sales_feed").select("feed_file", "line_no", *DATA_COLUMNS)
+    return spread(read_input(spark, data_dir, "sales_feed")).select("feed_file", "line_no", *DATA_COLUMNS)
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,14 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = scratch_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that arrives in fewer splits than the session has
+    cores (a small file with one row group is read by a single task), so that
+    the aggregations after the scan run on every core. A large table already
+    has many splits and is returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
