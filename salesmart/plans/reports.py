@@ -72,7 +72,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every analysis row with its label codes, cluster and components."""
     frame = materialize(_frame(spark, data_dir), "analysis-frame")
-    coded = analysis.encode_labels(frame, analysis.label_codes(frame))
+    coded = materialize(analysis.encode_labels(frame, analysis.label_codes(frame)), "coded-frame")
     segmented = analysis.kmeans_segments(coded)
     projected = analysis.pca_projection(segmented)
     return projected.select(
