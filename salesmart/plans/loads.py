@@ -68,12 +68,13 @@ def normalized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_members(wh: Warehouse, layer: str = "nds") -> DataFrame:
     """Every member of the five lookups (or label dimensions) as
-    ``(entity, member, id)``; a customer member is ``type|gender``."""
+    ``(entity, member, id)``: the entity name for lookups, the dimension's
+    table name for dimensions; a customer member is ``type|gender``."""
     parts = []
     for entity, nds, dds, id_col, _row, key_cols in ENTITIES:
         t = wh.table(nds if layer == "nds" else dds)
         parts.append(t.select(
-            F.lit(entity).alias("entity"), F.concat_ws("|", *[F.col(k) for k in key_cols]).alias("member"),
+            F.lit(entity if layer == "nds" else dds).alias("entity"), F.concat_ws("|", *[F.col(k) for k in key_cols]).alias("member"),
             F.col(id_col).alias("id"),
         ))
     return reduce(DataFrame.unionByName, parts)
