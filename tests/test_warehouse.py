@@ -108,6 +108,8 @@ def test_append_binds_by_name_and_rejects_other_columns(spark, scratch):
 
 
 def test_audit_fold(spark):
+    # Made-up audit events: a failed run stored twice, a run without an end
+    # and a status without a start.
     t0 = dt.datetime(2019, 2, 2, 2, 0)
     rows = [
         (1, 10, "start", t0, "d", "t", "in_progress", None, None),
