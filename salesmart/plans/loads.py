@@ -24,7 +24,6 @@ from salesmart.plans.transfer import (
 )
 from salesmart.operators.clean import clean_sales
 from salesmart.operators.keys import first_row_per_key, max_id
-from salesmart.operators.quality import file_line_counts
 from salesmart.schemas import ENTITIES, TABLES
 from salesmart.session import materialize, scratch_dir
 from salesmart.sources.tables import Warehouse
@@ -140,17 +139,17 @@ def flags_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: rows read, rows left after cleaning and invoices the
-    ingest stored from it (0 for rejected files)."""
-    lines, files = raw_lines(spark, data_dir), landing_manifest(spark, data_dir)
+    ingest stored from it (0 for rejected files). Read and cleaned counts
+    come from the ingest's own per-file report, so the cleaning runs once."""
+    files = landing_manifest(spark, data_dir)
     wh = new_warehouse(spark)
-    ingest_landing_files(wh, lines, files)
-    read = file_line_counts(lines).select(F.col("feed_file").alias("file_name"), F.col("rows").alias("rows_read"))
-    cleaned = clean_sales(lines).groupBy(F.col("feed_file").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("rows_clean"))
+    report = ingest_landing_files(wh, raw_lines(spark, data_dir), files).files
     stored = wh.table("processed_files").select("file_name", "rows_new")
     return (
         files.select("file_name")
-        .join(read, "file_name", "left").join(cleaned, "file_name", "left").join(stored, "file_name", "left")
+        .join(report.select("file_name", F.col("rows").alias("rows_read"), F.col("clean_rows").alias("rows_clean")),
+              "file_name", "left")
+        .join(stored, "file_name", "left")
         .select("file_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_read", "rows_clean", "rows_new")])
     )
 
