@@ -23,6 +23,8 @@ from salesmart.session import materialize
 MEMBER = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 ENDING = b"\r\n\r\n"
+#: Bytes that are unpacked at once.
+PIECE = 1 << 13
 #: What ``read_archives`` returns. ``kind`` is record or gap; the byte range is in the file.
 RECORDS = (
     "kind string, file string, offset bigint, length bigint, record_type string, record_id string, refers_to string,"
@@ -128,12 +130,15 @@ def _record_at(data: bytes, at: int) -> tuple[int, dict] | None:
 
 def _unpacked(data: bytes, at: int) -> tuple[int, bytes] | None:
     """The content of the gzip member at ``at`` and where the member ends."""
-    unpacker = zlib.decompressobj(31)
-    try:
-        content = unpacker.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None
-    return (len(data) - len(unpacker.unused_data), content) if unpacker.eof else None
+    unpacker, parts = zlib.decompressobj(31), []
+    while at < len(data) and not unpacker.eof:
+        piece = data[at : at + PIECE]
+        try:
+            parts.append(unpacker.decompress(piece))
+        except zlib.error:
+            return None
+        at += len(piece)
+    return (at - len(unpacker.unused_data), b"".join(parts)) if unpacker.eof else None
 
 
 def salvage(data: bytes) -> Iterator[dict]:
