@@ -75,7 +75,7 @@ def apportion(parties: DataFrame, group: list[str], party: str, votes: str, seat
     )
 
 
-def mix(docs: DataFrame, weights: DataFrame, seed: int = 42, block_words: int = 32, shard_words: int = 1 << 22) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, seed: int = 42, block_words: int = 32, shard_words: int = 1 << 20) -> DataFrame:
     """Say what the mix takes of each document of (doc_id, source, text, ...).
 
     ``weights`` has (source, weight > 0) once for each source; documents of
