@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination, main_text, mixing, near_duplicates, passages, personal_data, quality, sharding, token_lengths, warc
-from salesmart.session import scratch_dir
+from salesmart.session import materialize, scratch_dir
 
 SHARDS = 8
 
@@ -97,4 +97,4 @@ def context_limits(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Documents and tokens within and beyond every context limit."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     counted = token_lengths.with_token_counts(_table(spark, data_dir, "documents").select("text"), vocabulary)
-    return token_lengths.limit_table(token_lengths.length_histogram(counted))
+    return token_lengths.limit_table(materialize(token_lengths.length_histogram(counted), "token-lengths"))
