@@ -144,4 +144,4 @@ def _search(items: list[tuple[int, bytes]]):
         for texts in batches:
             yield pa.array([index.leaks(t.as_py() or b"") for t in texts], kind)
 
-    return leaks
+    return leaks.asNondeterministic()  # or Spark would search again for each use of the result
