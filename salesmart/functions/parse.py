@@ -12,12 +12,12 @@ from pyspark.sql import types as T
 
 from salesmart.schemas import MISDECODED_BOM, NULL_TOKENS, REAL_BOM, WORK_DECIMAL
 
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_INTEGRAL = r"^([+-]?[0-9]+)(\.0*)?$"
-_MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_24 = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
-_TIME_12 = r"^([0-9]{1,2}):([0-9]{2}) (AM|PM)$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_INTEGRAL = r"^([+-]?[0-9]+)(\.0*)?\z"
+_MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_24 = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
+_TIME_12 = r"^([0-9]{1,2}):([0-9]{2}) (AM|PM)\z"
 
 # Exact type used to compare measure cells by value.
 COMPARE_DECIMAL = T.DecimalType(38, 18)

@@ -71,6 +71,18 @@ def load_history(events: DataFrame) -> DataFrame:
     )
 
 
+def run_durations(history: DataFrame) -> DataFrame:
+    """Runs, successes, failures and the exact median run time of each stage.
+    Runs without an end count as runs only."""
+    seconds = F.timestamp_diff("MICROSECOND", "start_time", "end_time") / 1_000_000
+    return history.groupBy("dag_id", "task_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("status") == "success").alias("successes"),
+        F.count_if(F.col("status") == "failed").alias("failures"),
+        F.median(seconds).alias("median_seconds"),
+    )
+
+
 @dataclass
 class LoadRun:
     """A run opened in the audit log. Close it with ``succeed`` or ``fail``."""

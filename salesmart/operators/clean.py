@@ -11,12 +11,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from salesmart.functions import (
     is_missing, measure_compare_key, parse_date, parse_date_flexible, parse_plain_decimal,
     parse_quantity, parse_time, round_to_store, strip_bom,
 )
 from salesmart.schemas import (
+    WORK_DECIMAL,
     DATA_COLUMNS, DECIMAL_MEASURES, HEADER_MAP, MEASURE_COLUMNS, MISDECODED_BOM, REAL_BOM,
     STORED_DECIMALS,
 )
@@ -85,14 +87,17 @@ def distinct_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def converted_columns() -> list[Column]:
-    """The 17 cells converted to working types; a failed conversion is null."""
+def converted_columns(measures: DecimalType = WORK_DECIMAL) -> list[Column]:
+    """The 17 cells converted to working types; a failed conversion is null.
+
+    Measures that are rounded for storage afterwards should be read as
+    ``COMPARE_DECIMAL``, or they would be rounded twice."""
     out = []
     for c in DATA_COLUMNS:
         if c == "quantity":
             out.append(parse_quantity(c).alias(c))
         elif c in DECIMAL_MEASURES:
-            out.append(parse_plain_decimal(c).alias(c))
+            out.append(parse_plain_decimal(c, measures).alias(c))
         elif c == "date":
             out.append(parse_date_flexible(c).alias(c))
         elif c == "time":
@@ -107,9 +112,9 @@ def deduplicated_lines(lines: DataFrame) -> DataFrame:
     return distinct_rows(drop_incomplete(lines))
 
 
-def clean_sales(lines: DataFrame) -> DataFrame:
+def clean_sales(lines: DataFrame, measures: DecimalType = WORK_DECIMAL) -> DataFrame:
     """Drop incomplete lines, drop in-file repeats, then convert the cells."""
-    return deduplicated_lines(lines).select(*ROW_ID, *converted_columns())
+    return deduplicated_lines(lines).select(*ROW_ID, *converted_columns(measures))
 
 
 def analysis_frame(lines: DataFrame) -> DataFrame:

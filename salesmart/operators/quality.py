@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.parse import COMPARE_DECIMAL
 from salesmart.functions import (
     is_missing, parse_date_flexible, parse_plain_decimal, parse_quantity, parse_time,
     round_to_store,
@@ -50,7 +51,7 @@ def type_range_failure(c: str) -> Column:
     col = F.col(c)
     if c in DECIMAL_MEASURES:
         p, s = STORED_DECIMALS[c]
-        return round_to_store(parse_plain_decimal(col), p, s).isNull()
+        return round_to_store(parse_plain_decimal(col, COMPARE_DECIMAL), p, s).isNull()
     if c == "quantity":
         return parse_quantity(col).isNull()
     if c == "date":

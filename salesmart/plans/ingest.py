@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.audit import AuditLog
+from salesmart.functions.parse import COMPARE_DECIMAL
 from salesmart.operators.clean import ROW_ID, conform_types, converted_columns, deduplicated_lines
 from salesmart.operators.keys import (
     first_row_per_key, insert_if_absent, max_id, max_ids, members_of, new_members, resolve_ids,
@@ -113,7 +114,7 @@ def chosen_sales_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     the earliest-arriving cleaned line among accepted files."""
     dedup, report = judge_batch(lines, files)
     accepted = report.where("accepted").select(F.col("file_name").alias("feed_file"))
-    clean = dedup.join(accepted, "feed_file", "left_semi").select(*ROW_ID, *converted_columns())
+    clean = dedup.join(accepted, "feed_file", "left_semi").select(*ROW_ID, *converted_columns(COMPARE_DECIMAL))
     return first_row_per_key(clean, files).drop("feed_file", "line_no")
 
 
@@ -135,7 +136,7 @@ def ingest_landing_files(
         report = materialize(report, "file-report")
         accepted = report.where("accepted").select(F.col("file_name").alias("feed_file"))
         rejected = report.where(~F.col("accepted")).select(F.col("file_name").alias("feed_file"))
-        clean = dedup.join(accepted, "feed_file", "left_semi").select(*ROW_ID, *converted_columns())
+        clean = dedup.join(accepted, "feed_file", "left_semi").select(*ROW_ID, *converted_columns(COMPARE_DECIMAL))
 
         add_lookup_members(wh, clean)
         per_file_new = materialize(store_new_sales(wh, clean, todo), "new-per-file")

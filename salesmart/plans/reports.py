@@ -16,6 +16,7 @@ from salesmart.functions import (
     format_invoice_id, format_time, parse_date, parse_date_flexible, parse_plain_decimal,
     parse_quantity, parse_time,
 )
+from salesmart.functions.parse import COMPARE_DECIMAL
 from salesmart.functions import date_parts as date_part_columns
 from salesmart.functions import time_parts as time_part_columns
 from salesmart.functions import weekday_name as weekday_column
@@ -98,6 +99,11 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.load_history(load_events(spark, data_dir))
 
 
+def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load stage: its runs, how they ended and their median time in seconds."""
+    return audit.run_durations(audit.load_history(load_events(spark, data_dir)))
+
+
 # --- cleaning -------------------------------------------------------------
 
 
@@ -151,7 +157,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct members of the five entities in all cleaned lines."""
-    lines = clean.clean_sales(raw_lines(spark, data_dir))
+    lines = clean.clean_sales(raw_lines(spark, data_dir), COMPARE_DECIMAL)
     members = F.array(*[
         F.struct(F.lit(entity).alias("entity"), F.concat_ws("|", *[F.col(c) for c in row_cols]).alias("member"))
         for entity, _nds, _dds, _id, row_cols, _keys in ENTITIES

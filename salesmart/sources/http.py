@@ -9,8 +9,7 @@ and ``fetch_outcomes`` judges every answer as a load run.
 
 from __future__ import annotations
 
-import csv
-import io
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -85,14 +84,20 @@ def body_parser(header_map: dict[str, str], columns: list[str], null_tokens: fro
     """A self-contained ``mapInPandas`` function (shipped by value to the
     workers) that parses headed CSV bodies into rows bound by header name."""
 
+    field = re.compile(r'(?:"((?:[^"]++|"")*+)(?:"|\Z))?([^,\n]*+)(,|\n|\Z)')
+
     def records(text: str):
-        # A body cut off inside a quoted field keeps the cut field as it stands.
-        reader = csv.reader(io.StringIO(text), delimiter=",", quotechar='"', doublequote=True)
-        try:
-            yield from reader
-        except csv.Error:
-            tail = text.rsplit("\n", 1)[-1]
-            yield next(csv.reader([tail + '"']))
+        # Fields of any length; one that is cut off within its quotes is kept as it stands.
+        at, record = 0, []
+        while at < len(text):
+            found = field.match(text, at)
+            record.append((found[1] or "").replace('""', '"') + found[2])
+            at = found.end()
+            if found[3] != ",":
+                yield record
+                record = []
+        if record:
+            yield [*record, ""]
 
     def parse_body(response_id: int, body: str) -> list[tuple]:
         misdecoded, real = bom_texts
@@ -133,7 +138,7 @@ def succeeded(responses: DataFrame) -> DataFrame:
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Landed lines ``(response_id, line_no, <17 cells>)`` of every answer
     with status 200 and a body. A body is one bounded feed answer; each is
-    parsed inside one task with Python's CSV reader."""
+    parsed inside one task."""
     ok = succeeded(responses).select("response_id", "body")
     parser = body_parser(dict(HEADER_MAP), list(DATA_COLUMNS), _NULLS, (MISDECODED_BOM, REAL_BOM))
     return ok.mapInPandas(parser, BODY_LINE_SCHEMA)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ LANDED_SCHEMA = T.StructType([
 def _writer(folder: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import os
+        import uuid
 
         from pyarrow import fs
 
@@ -34,11 +35,14 @@ def _writer(folder: str):
             for name, body, mtime in zip(batch["file_name"], batch["body"], batch["mtime"]):
                 data = body.encode("utf-8")
                 target = f"{root.rstrip('/')}/{name}"
-                with filesystem.open_output_stream(target) as out:
+                # written under a hidden name first, so that no reader of the folder meets half a file
+                part = f"{root.rstrip('/')}/.{name}.{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(part) as out:
                     out.write(data)
                 if mtime is not None and not pd.isna(mtime) and isinstance(filesystem, fs.LocalFileSystem):
                     stamp = pd.Timestamp(mtime).timestamp()
-                    os.utime(target, (stamp, stamp))
+                    os.utime(part, (stamp, stamp))
+                filesystem.move(part, target)
                 sizes.append(len(data))
             yield pd.DataFrame({"file_name": batch["file_name"], "size_bytes": sizes})
     return write
@@ -59,6 +63,11 @@ def land_bodies(bodies: DataFrame, folder: str) -> DataFrame:
     return landed
 
 
+def utc_clock(moment: Column) -> Column:
+    """A moment as its date and time in UTC, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files directly in ``folder``: name, size and modification
     time (file contents are not read)."""
@@ -70,7 +79,7 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
         F.col("path"),
         F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        utc_clock(F.col("modificationTime")).alias("landed_at"),
     )
 
 
