@@ -23,10 +23,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def load_start(events: DataFrame) -> DataFrame:
-    """One row per run that has a start event: its stage and earliest start."""
+    """One row per run that has a start event: its stage and earliest start.
+    Events stored twice change no minimum."""
     first = F.min(F.struct("event_time", "event_id", "dag_id", "task_id"))
     return (
-        distinct_events(events).where(F.col("kind") == "start")
+        events.where(F.col("kind") == "start")
         .groupBy("load_id").agg(first.alias("_s"))
         .select(
             "load_id", F.col("_s.dag_id").alias("dag_id"), F.col("_s.task_id").alias("task_id"),
@@ -50,11 +51,10 @@ def load_history(events: DataFrame) -> DataFrame:
     """One header row per run: stage, start, end, final status, row count and
     error. The last end event (by time, then id) decides the outcome; a run
     without one is still in progress."""
-    ev = distinct_events(events)
     is_start, is_end = F.col("kind") == "start", F.col("kind") == "end"
     last_end = F.max(F.when(is_end, F.struct("event_time", "event_id", "status", "row_count", "message")))
     stage = F.min(F.struct(F.col("kind") != "start", "event_time", "event_id", "dag_id", "task_id"))
-    h = ev.groupBy("load_id").agg(
+    h = events.groupBy("load_id").agg(
         stage.alias("_stage"),
         F.min(F.when(is_start, F.col("event_time"))).alias("start_time"),
         last_end.alias("_end"),

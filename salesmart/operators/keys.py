@@ -81,11 +81,6 @@ def with_sequence_ids(rows: DataFrame, id_col: str, start: int, order_cols: list
     )
 
 
-def entity_members(rows: DataFrame, row_cols: tuple[str, ...], key_cols: tuple[str, ...]) -> DataFrame:
-    """Distinct members of one entity in ``rows``, renamed to the stored key."""
-    return rows.select(*[F.col(r).alias(k) for r, k in zip(row_cols, key_cols)]).distinct()
-
-
 def stacked_members(rows: DataFrame, entities: list[tuple[str, tuple[str, ...]]]) -> DataFrame:
     """Distinct members of several entities in one pass over ``rows``:
     ``(entity, _k0, _k1)`` with every key as text (a second key column only
@@ -134,8 +129,25 @@ def new_members(candidates: DataFrame, stored: DataFrame, key_cols: tuple[str, .
 
 
 def insert_if_absent(rows: DataFrame, stored: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Rows whose key is not stored yet (an anti-join on the key alone)."""
-    return rows.join(stored.select(*key_cols).distinct(), key_cols, "left_anti")
+    """Rows whose key is not stored yet.
+
+    Stored keys are first reduced to those of ``rows``: the keys of a small
+    batch are broadcast to the stored table, so that history is scanned but
+    not shuffled. ``rows`` is read twice; pass rows that are written down."""
+    batch = rows.select(*key_cols).distinct()
+    known = stored.select(*key_cols).join(batch, key_cols, "left_semi")
+    return rows.join(known, key_cols, "left_anti")
+
+
+def mark_transferred(sales: DataFrame, marked: DataFrame) -> DataFrame:
+    """Sales with ``is_transferred`` true for every marked invoice, whatever
+    its stored flag; other rows keep their flag."""
+    marks = marked.groupBy("invoice_id").agg(F.max(F.lit(True)).alias("_marked"))
+    flag = F.when(F.col("_marked"), F.lit(True)).otherwise(F.col("is_transferred"))
+    return (
+        sales.join(marks, "invoice_id", "left")
+        .select(*[flag.alias(c) if c == "is_transferred" else F.col(c) for c in sales.columns])
+    )
 
 
 def one_id_per_key(lookup: DataFrame, id_col: str, key_cols: tuple[str, ...]) -> DataFrame:

@@ -75,6 +75,17 @@ def type_range_violations(rows: DataFrame) -> DataFrame:
     )
 
 
+def failing_cells(rows: DataFrame) -> DataFrame:
+    """Every cell that breaks the length or the type rule, with its text as
+    it landed; a cell that breaks both is there for each."""
+    def cell(c: str, rule: str) -> Column:
+        return F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), F.col(c).alias("value"))
+
+    cells = [F.when(F.length(F.rtrim(F.col(c))) > limit, cell(c, "length")) for c, limit in LENGTH_LIMITS.items()]
+    cells += [F.when(type_range_failure(c), cell(c, "type_range")) for c in TYPED_COLUMNS]
+    return _explode_violations(rows, cells, ["column_name", "rule", "value"])
+
+
 def check_length(lines: DataFrame) -> DataFrame:
     """Length violations among cleaned lines (text cells are never altered by
     cleaning, so the deduplicated text lines carry the same values)."""
@@ -100,33 +111,6 @@ def file_line_counts(lines: DataFrame) -> DataFrame:
     return lines.select("feed_file", "line_no").distinct().groupBy("feed_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def validate_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Judge every landed file: its data rows, cleaned rows and rule
-    violations; a file is accepted only when it has no violation.
-
-    Per-file counts are partial aggregates, and the file list joins them
-    once, so header-only files report zeros.
-    """
-    read = file_line_counts(lines)
-    judged = (
-        deduplicated_lines(lines)
-        .groupBy("feed_file")
-        .agg(F.count(F.lit(1)).alias("clean_rows"), F.sum(violation_count()).alias("violations"))
-    )
-    return (
-        files.select(F.col("file_name"))
-        .join(read, F.col("file_name") == read.feed_file, "left").drop("feed_file")
-        .join(judged, F.col("file_name") == judged.feed_file, "left").drop("feed_file")
-        .select(
-            "file_name",
-            F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-            F.coalesce("clean_rows", F.lit(0)).cast("long").alias("clean_rows"),
-            F.coalesce("violations", F.lit(0)).cast("long").alias("violations"),
-        )
-        .withColumn("accepted", F.col("violations") == 0)
-    )
-
-
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values stored more than once: every table's id and natural key."""
     found = []

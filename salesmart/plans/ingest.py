@@ -23,11 +23,10 @@ from salesmart.operators.keys import (
     first_row_per_key, insert_if_absent, max_id, max_ids, members_of, new_members, resolve_ids,
     run_concurrently, stacked_members, with_dense_ids, with_sequence_ids,
 )
-from salesmart.operators.quality import (
-    file_line_counts, length_violations, type_range_violations, violation_count,
-)
+from salesmart.operators.quality import failing_cells, file_line_counts, violation_count
 from salesmart.schemas import DATA_COLUMNS, ENTITIES, TABLES
 from salesmart.session import materialize
+from salesmart.sources.landing import FILE_IDENTITY
 from salesmart.sources.tables import Warehouse
 
 INGEST_STAGE = ("ingest_landing", "process_data")
@@ -41,12 +40,16 @@ class IngestReport:
     files: DataFrame  # one row per file considered: rows, clean_rows, violations, accepted
     rows_clean: int
     new_sales: int
+    stored: DataFrame  # each new invoice with the file whose line was stored
 
 
 def pending_files(wh: Warehouse, files: DataFrame) -> DataFrame:
-    """Landed files not yet recorded in the processed-files ledger."""
-    done = wh.table("processed_files").select("file_name")
-    return files.join(done, "file_name", "left_anti")
+    """Landed files not yet recorded in the processed-files ledger. New
+    content under a known name has another size or landing time, and is
+    pending again."""
+    done = wh.table("processed_files").select(*[F.col(c).alias(f"_{c}") for c in FILE_IDENTITY])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FILE_IDENTITY if c in files.columns and c != "file_name"]
+    return files.join(done, [F.col("file_name") == F.col("_file_name"), *same], "left_anti")
 
 
 def judge_batch(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,6 +78,16 @@ def judge_batch(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFram
     return dedup, report
 
 
+def quarantine_rejected(wh: Warehouse, dedup: DataFrame, report: DataFrame, load_id: int | None = None) -> None:
+    """Keep the failing cells of rejected files. Cells that an earlier run
+    kept are not added again when a file is retried."""
+    rejected = report.where(~F.col("accepted")).select(F.col("file_name").alias("feed_file"), "landed_at")
+    cells = failing_cells(dedup.join(rejected.select("feed_file"), "feed_file", "left_semi")).join(rejected, "feed_file")
+    known = wh.table("quarantine").select(*TABLES["quarantine"].key)
+    fresh = cells.join(known, list(TABLES["quarantine"].key), "left_anti")
+    wh.append("quarantine", fresh.withColumn("load_id", F.lit(load_id).cast("long")))
+
+
 def add_lookup_members(wh: Warehouse, clean: DataFrame) -> None:
     """Append members of ``clean`` not yet in the five NDS lookups, numbered
     above each lookup's current maximum in natural-key order. All members
@@ -99,25 +112,45 @@ def sales_rows(chosen: DataFrame, lookups: dict[str, DataFrame], extra: tuple[st
 
 def store_new_sales(wh: Warehouse, clean: DataFrame, files: DataFrame) -> DataFrame:
     """Insert every invoice of ``clean`` not yet stored, from its earliest
-    arriving line; stored invoices never change. Returns the number of
-    invoices each file stored, ``(file_name, rows_new)``."""
+    arriving line; stored invoices never change. Returns the new invoices
+    with the file each was stored from, ``(invoice_id, file_name)``."""
     stored = wh.table("Sales")
-    chosen = insert_if_absent(first_row_per_key(clean, files), stored, ["invoice_id"])
+    first = materialize(first_row_per_key(clean, files), "first-rows")
+    chosen = insert_if_absent(first, stored, ["invoice_id"])
     rows = sales_rows(chosen.drop("line_no"), wh.tables(NDS_LOOKUPS), extra=("feed_file",))
     keyed = with_sequence_ids(rows, "sale_id", max_id(stored, "sale_id"))
     wh.append("Sales", keyed.drop("feed_file"))
-    return keyed.groupBy(F.col("feed_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows_new"))
+    return keyed.select("invoice_id", F.col("feed_file").alias("file_name"))
+
+
+def accepted_lines(dedup: DataFrame, report: DataFrame) -> DataFrame:
+    """Cleaned lines of the accepted files of a judged batch."""
+    accepted = report.where("accepted").select(F.col("file_name").alias("feed_file"))
+    return dedup.join(accepted, "feed_file", "left_semi").select(*ROW_ID, *converted_columns(COMPARE_DECIMAL))
 
 
 def chosen_sales_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The line an ingest into an empty store would keep for each invoice:
     the earliest-arriving cleaned line among accepted files."""
-    dedup, report = judge_batch(lines, files)
-    accepted = report.where("accepted").select(F.col("file_name").alias("feed_file"))
-    clean = dedup.join(accepted, "feed_file", "left_semi").select(*ROW_ID, *converted_columns(COMPARE_DECIMAL))
+    clean = accepted_lines(*judge_batch(lines, files))
     return first_row_per_key(clean, files).drop("feed_file", "line_no")
 
 
+def ignored_corrections(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Cleaned lines that arrive for an invoice stored with other values, the
+    columns they would change and the difference in total. The load ignores
+    them. An invoice may have any number of lines but has one stored row, so
+    adaptive execution can split a hot invoice."""
+    clean = materialize(conform_types(accepted_lines(*judge_batch(lines, files))), "accepted-lines")
+    others = [c for c in DATA_COLUMNS if c != "invoice_id"]
+    stored = first_row_per_key(clean, files).select("invoice_id", *[F.col(c).alias(f"_{c}") for c in others])
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in others]))
+    return clean.join(stored, "invoice_id").select(
+        *ROW_ID, "invoice_id", changed.alias("changed"),
+        (F.col("total") - F.col("_total")).cast("decimal(11,2)").alias("total_change"),
+    ).where(F.size("changed") > 0)
+
+
 def ingest_landing_files(
     wh: Warehouse, lines: DataFrame, files: DataFrame, audit: AuditLog | None = None
 ) -> IngestReport:
@@ -134,18 +167,13 @@ def ingest_landing_files(
         todo = pending_files(wh, files)
         dedup, report = judge_batch(lines, todo)
         report = materialize(report, "file-report")
-        accepted = report.where("accepted").select(F.col("file_name").alias("feed_file"))
-        rejected = report.where(~F.col("accepted")).select(F.col("file_name").alias("feed_file"))
-        clean = dedup.join(accepted, "feed_file", "left_semi").select(*ROW_ID, *converted_columns(COMPARE_DECIMAL))
+        clean = accepted_lines(dedup, report)
 
         add_lookup_members(wh, clean)
-        per_file_new = materialize(store_new_sales(wh, clean, todo), "new-per-file")
-
-        bad = dedup.join(rejected, "feed_file", "left_semi").select(*ROW_ID, *DATA_COLUMNS)
-        quarantined = length_violations(bad).select(
-            *ROW_ID, "column_name", "rule", F.col("length").cast("string").alias("value")
-        ).unionByName(type_range_violations(bad))
-        wh.append("quarantine", quarantined.withColumn("load_id", F.lit(run.load_id)))
+        stored = store_new_sales(wh, clean, todo)
+        per_file_new = materialize(
+            stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_new")), "new-per-file")
+        quarantine_rejected(wh, dedup, report, run.load_id)
 
         ledger = (
             report.where("accepted")
@@ -162,4 +190,4 @@ def ingest_landing_files(
         rows_clean = int(report.where("accepted").agg(F.sum("clean_rows")).first()[0] or 0)
         new_sales = int(per_file_new.agg(F.sum("rows_new")).first()[0] or 0)
         run.succeed(rows_clean)
-    return IngestReport(run.load_id, report, rows_clean, new_sales)
+    return IngestReport(run.load_id, report, rows_clean, new_sales, stored)

@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.audit import AuditLog
-from salesmart.plans.ingest import NDS_LOOKUPS, ingest_landing_files
-from salesmart.plans.inputs import landing_manifest, raw_lines
+from salesmart.plans import ingest
+from salesmart.plans.ingest import NDS_LOOKUPS, ingest_landing_files, judge_batch, quarantine_rejected
+from salesmart.plans.inputs import fetch_responses, landing_manifest, raw_lines, read_input
 from salesmart.plans.nightly import nightly_load
 from salesmart.plans.transfer import (
     DDS_DIMENSIONS, denormalize_sales, incremental_transfer, resolve_star_keys, sales_with_flags,
     star_view,
 )
-from salesmart.operators.clean import clean_sales
-from salesmart.operators.keys import first_row_per_key, max_id
+from salesmart.operators.keys import max_id
 from salesmart.schemas import ENTITIES, TABLES
 from salesmart.session import materialize, scratch_dir
+from salesmart.sources.http import fetch_outcomes
 from salesmart.sources.tables import Warehouse
 
 
@@ -154,29 +155,81 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: its rows, cleaned rows and rule violations, and
+    whether a load may take it. The failing cells of rejected files go to the
+    quarantine; nothing is loaded."""
+    wh = new_warehouse(spark)
+    dedup, report = judge_batch(raw_lines(spark, data_dir), landing_manifest(spark, data_dir))
+    report = materialize(report, "file-report")
+    quarantine_rejected(wh, dedup, report)
+    return report.drop("landed_at")
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why files stay out: the failing cells of each rejected file and rule.
+    The files are ingested in two runs; the second tries the files that the
+    first rejected again, and the quarantine keeps their cells once."""
+    wh = new_warehouse(spark)
+    lines, files = raw_lines(spark, data_dir), landing_manifest(spark, data_dir)
+    audit = AuditLog(wh)
+    ingest_landing_files(wh, lines, landed_before(files, dt.date(2019, 3, 15)), audit)
+    ingest_landing_files(wh, lines, files, audit)
+    loaded = wh.table("processed_files").select(F.col("file_name").alias("feed_file"), "landed_at")
+    kept = wh.table("quarantine").join(loaded, ["feed_file", "landed_at"], "left_anti")
+    cell = F.struct("line_no", "column_name", "value")
+    return kept.groupBy(F.col("feed_file").alias("file_name"), "rule", "landed_at").agg(
+        F.countDistinct("line_no").alias("failing_rows"), F.count(F.lit(1)).alias("failing_cells"),
+        F.sort_array(F.collect_list(cell)).alias("cells"),
+    )
+
+
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that came for a stored invoice with other values, and what they
+    would have changed."""
+    return ingest.ignored_corrections(raw_lines(spark, data_dir), landing_manifest(spark, data_dir))
+
+
+def feed_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: requests and files, how many failed, and the rows asked for,
+    read, left after cleaning and stored. Requests and files are added up
+    apart, so neither multiplies the other."""
+    files = landing_manifest(spark, data_dir)
+    wh = new_warehouse(spark)
+    report = ingest_landing_files(wh, raw_lines(spark, data_dir), files).files
+    stored = wh.table("processed_files").select("file_name", "rows_new")
+    per_file = files.select("file_name", "source_id", "requested_rows").join(
+        report.drop("landed_at"), "file_name").join(stored, "file_name", "left")
+    delivered = per_file.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(~F.col("accepted")).alias("rejected_files"),
+        F.sum("requested_rows").alias("requested_rows"), F.sum("rows").alias("rows_read"),
+        F.sum("clean_rows").alias("rows_clean"), F.sum("rows_new").alias("rows_new"),
+    )
+    answers = fetch_responses(spark, data_dir)
+    asked = answers.select("response_id", "source_id").join(fetch_outcomes(answers), "response_id").groupBy(
+        "source_id").agg(F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("landed")).alias("failed_requests"))
+    counts = ["requests", "failed_requests", "files", "rejected_files", "requested_rows", "rows_read", "rows_clean", "rows_new"]
+    return (
+        read_input(spark, data_dir, "feed_sources").select("source_id", "source_name", "active")
+        .join(asked, "source_id", "left").join(delivered, "source_id", "left")
+        .select("source_id", "source_name", "active", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+    )
+
+
 def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty Sales table, then one append per landing day of the rows
     the ingest stores from that day's files, in landing order; read back."""
-    source = ingested_warehouse(spark, data_dir)
-    target = new_warehouse(spark, "sink")
-    day_of_file = source.table("processed_files").select("file_name", F.to_date("landed_at").alias("day"))
-    chosen = materialize(_stored_with_file(spark, data_dir, source).join(day_of_file, "file_name"), "by-day")
-    days = [r[0] for r in chosen.select("day").distinct().orderBy("day").collect()]
-    for day in days:
+    source, target = new_warehouse(spark), new_warehouse(spark, "sink")
+    files = landing_manifest(spark, data_dir)
+    stored = ingest_landing_files(source, raw_lines(spark, data_dir), files).stored
+    day_of_file = files.select("file_name", F.to_date("landed_at").alias("day"))
+    chosen = materialize(source.table("Sales").join(stored, "invoice_id").join(day_of_file, "file_name"), "by-day")
+    target.create_tables(["Sales"])
+    for (day,) in chosen.select("day").distinct().orderBy("day").collect():
         target.append("Sales", chosen.where(F.col("day") == F.lit(day)).select(*TABLES["Sales"].columns))
     return target.table("Sales")
 
 
-def _stored_with_file(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
-    """Stored Sales rows with the file whose line was chosen for them."""
-    lines, files = raw_lines(spark, data_dir), landing_manifest(spark, data_dir)
-    accepted = wh.table("processed_files").select(F.col("file_name").alias("feed_file"))
-    chosen = first_row_per_key(clean_sales(lines).join(accepted, "feed_file", "left_semi"), files)
-    return wh.table("Sales").join(
-        chosen.select("invoice_id", F.col("feed_file").alias("file_name")), "invoice_id"
-    )
-
-
 # --- star schema ------------------------------------------------------------
 
 
@@ -204,6 +257,17 @@ def branch_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def branch_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and revenue of each branch per day of sale, read from the star;
+    a sale that arrives late counts on the day it was made."""
+    wh = loaded_warehouse(spark, data_dir)
+    return (
+        wh.table("fact_sales").join(wh.table("dim_branch"), "branch_id").join(wh.table("dim_date"), "date_id")
+        .groupBy("branch_name", F.col("date").alias("business_day"))
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("total").cast("decimal(20,2)").alias("revenue"))
+    )
+
+
 def dds_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of the five label dimensions after the transfer."""
     return lookup_members(loaded_warehouse(spark, data_dir), "dds").withColumnRenamed("entity", "dimension")

@@ -22,7 +22,7 @@ from salesmart.functions import time_parts as time_part_columns
 from salesmart.functions import weekday_name as weekday_column
 from salesmart.operators import analysis, audit, clean, keys, quality
 from salesmart.plans.inputs import landed_lines, landing_manifest, load_events, raw_lines
-from salesmart.schemas import DECIMAL_MEASURES, ENTITIES, LABEL_COLUMNS
+from salesmart.schemas import DECIMAL_MEASURES, ENTITIES, FEATURE_COLUMNS, LABEL_COLUMNS
 from salesmart.session import materialize
 
 # --- exploratory analysis -------------------------------------------------
@@ -52,28 +52,36 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.label_codes(_frame(spark, data_dir))
 
 
+def _codes(frame: DataFrame) -> DataFrame:
+    """The label codes, written down so that Spark knows how small they are
+    and broadcasts them, instead of shuffling the frame on its few labels."""
+    return materialize(analysis.label_codes(frame), "label-codes")
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_frame(spark, data_dir).select(*clean.ROW_ID, *FEATURE_COLUMNS), "analysis-points")
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of eight measures and six label codes (196 rows)."""
     frame = materialize(_frame(spark, data_dir), "analysis-frame")
-    return analysis.correlation_matrix(frame, analysis.label_codes(frame))
+    return analysis.correlation_matrix(frame, _codes(frame))
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means segments of the analysis rows."""
-    frame = materialize(_frame(spark, data_dir), "analysis-frame")
-    return analysis.kmeans_segments(frame).select("feed_file", "line_no", "cluster")
+    return analysis.kmeans_segments(_points(spark, data_dir)).select("feed_file", "line_no", "cluster")
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """First two principal components of the analysis rows."""
-    frame = materialize(_frame(spark, data_dir), "analysis-frame")
-    return analysis.pca_projection(frame).select("feed_file", "line_no", "pc1", "pc2")
+    return analysis.pca_projection(_points(spark, data_dir)).select("feed_file", "line_no", "pc1", "pc2")
 
 
 def segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every analysis row with its label codes, cluster and components."""
     frame = materialize(_frame(spark, data_dir), "analysis-frame")
-    coded = materialize(analysis.encode_labels(frame, analysis.label_codes(frame)), "coded-frame")
+    coded = materialize(analysis.encode_labels(frame, _codes(frame)), "coded-frame")
     segmented = analysis.kmeans_segments(coded)
     projected = analysis.pca_projection(segmented)
     return projected.select(
@@ -291,8 +299,3 @@ def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_type_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present cells that do not convert to their stored type."""
     return quality.check_type_range(landed_lines(spark, data_dir))
-
-
-def validate_landing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-file verdict: rows, cleaned rows, violations, accepted."""
-    return quality.validate_files(raw_lines(spark, data_dir), landing_manifest(spark, data_dir))

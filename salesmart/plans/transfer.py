@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from salesmart.functions import date_parts, time_parts, weekday_name
 from salesmart.operators.audit import AuditLog, LoadRun
 from salesmart.operators.keys import (
-    insert_if_absent, max_id, max_ids, members_of, new_members, resolve_ids, run_concurrently,
-    stacked_members, with_dense_ids, with_sequence_ids,
+    insert_if_absent, mark_transferred, max_id, max_ids, members_of, new_members, resolve_ids,
+    run_concurrently, stacked_members, with_dense_ids, with_sequence_ids,
 )
 from salesmart.schemas import ENTITIES, STAR_COLUMNS, TABLES
 from salesmart.session import materialize
@@ -41,17 +41,6 @@ class TransferReport:
     new_facts: int
 
 
-def mark_transferred(sales: DataFrame, marked: DataFrame) -> DataFrame:
-    """Sales with ``is_transferred`` true for every marked invoice, whatever
-    its stored flag; other rows keep their flag."""
-    marks = marked.groupBy("invoice_id").agg(F.max(F.lit(True)).alias("_marked"))
-    flag = F.when(F.col("_marked"), F.lit(True)).otherwise(F.col("is_transferred"))
-    return (
-        sales.join(marks, "invoice_id", "left")
-        .select(*[flag.alias(c) if c == "is_transferred" else F.col(c) for c in SALES_COLUMNS])
-    )
-
-
 def sales_with_flags(wh: Warehouse) -> DataFrame:
     """The Sales table as seen through the transfer ledger."""
     return mark_transferred(wh.table("Sales"), wh.table("transferred"))

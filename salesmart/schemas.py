@@ -118,15 +118,6 @@ RAW_ROW_SCHEMA = T.StructType(
     [_f("feed_file", STR, False), _f("line_no", INT, False)] + [_f(c, STR) for c in DATA_COLUMNS]
 )
 
-CLEAN_ROW_SCHEMA = T.StructType(
-    [_f("feed_file", STR, False), _f("line_no", INT, False)]
-    + [
-        _f(c, {"date": T.DateType(), "quantity": INT}.get(
-            c, WORK_DECIMAL if c in DECIMAL_MEASURES else STR))
-        for c in DATA_COLUMNS
-    ]
-)
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -201,9 +192,10 @@ PROCESSED_FILES_SCHEMA = T.StructType([
 # Ledger of invoices marked transferred; it stands in for an UPDATE of Sales.
 TRANSFERRED_SCHEMA = T.StructType([_f("invoice_id", STR, False), _f("load_id", LONG)])
 
-# Cells of rejected files that broke a rule, kept for inspection.
+# Cells of rejected files that broke a rule, as they landed. A file that lands
+# again has another landing time.
 QUARANTINE_SCHEMA = T.StructType([
-    _f("feed_file", STR, False), _f("line_no", INT, False), _f("column_name", STR, False),
+    _f("feed_file", STR, False), _f("landed_at", TS), _f("line_no", INT, False), _f("column_name", STR, False),
     _f("rule", STR, False), _f("value", STR), _f("load_id", LONG),
 ])
 
@@ -220,9 +212,11 @@ TABLES: dict[str, TableSpec] = {
             {"branch_id": "Branch", "city_id": "City", "customer_id": "Customer",
              "product_line_id": "ProductLine", "payment_id": "Payment"},
         ),
-        TableSpec("processed_files", "nds", PROCESSED_FILES_SCHEMA, ("file_name",), row_key="file_name"),
+        TableSpec("processed_files", "nds", PROCESSED_FILES_SCHEMA, ("file_name", "size_bytes", "landed_at"),
+                  row_key="file_name"),
         TableSpec("transferred", "nds", TRANSFERRED_SCHEMA, ("invoice_id",)),
-        TableSpec("quarantine", "nds", QUARANTINE_SCHEMA, ("feed_file", "line_no", "column_name", "rule"),
+        TableSpec("quarantine", "nds", QUARANTINE_SCHEMA,
+                  ("feed_file", "landed_at", "line_no", "column_name", "rule"),
                   row_key="feed_file"),
         _lookup("dim_branch", "dds", "branch_id", "branch_name"),
         _lookup("dim_city", "dds", "city_id", "city_name"),

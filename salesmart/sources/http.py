@@ -1,7 +1,7 @@
 """HTTP CSV feeds.
 
 ``HttpCsvSource`` is a Python data source: each request is one input
-partition, fetched on an executor, yielding ``(request_id, url,
+partition, fetched on an executor, yielding ``(response_id, url,
 http_status, content_type, body)``. ``parse_bodies`` turns answers of that
 shape (fetched live or recorded) into landed lines bound by header name,
 and ``fetch_outcomes`` judges every answer as a load run.
@@ -19,7 +19,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from salesmart.schemas import DATA_COLUMNS, HEADER_MAP, MISDECODED_BOM, NULL_TOKENS, REAL_BOM
 
-RESPONSE_SCHEMA = "request_id bigint, url string, http_status int, content_type string, body string"
+RESPONSE_SCHEMA = "response_id bigint, url string, http_status int, content_type string, body string"
 
 BODY_LINE_SCHEMA = T.StructType(
     [T.StructField("response_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
@@ -30,9 +30,9 @@ _NULLS = frozenset(NULL_TOKENS)
 
 
 class _Request(InputPartition):
-    def __init__(self, request_id: int, url: str):
-        super().__init__(request_id)
-        self.request_id = request_id
+    def __init__(self, response_id: int, url: str):
+        super().__init__(response_id)
+        self.response_id = response_id
         self.url = url
 
 
@@ -53,11 +53,11 @@ class _HttpReader(DataSourceReader):
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 body = resp.read().decode("utf-8", errors="replace")
-                yield (partition.request_id, partition.url, resp.status, resp.headers.get("Content-Type"), body)
+                yield (partition.response_id, partition.url, resp.status, resp.headers.get("Content-Type"), body)
         except urllib.error.HTTPError as e:
-            yield (partition.request_id, partition.url, e.code, e.headers.get("Content-Type"), None)
+            yield (partition.response_id, partition.url, e.code, e.headers.get("Content-Type"), None)
         except (urllib.error.URLError, TimeoutError, OSError):
-            yield (partition.request_id, partition.url, None, None, None)
+            yield (partition.response_id, partition.url, None, None, None)
 
 
 class HttpCsvSource(DataSource):

@@ -28,7 +28,7 @@ def _writer(folder: str):
 
         from pyarrow import fs
 
-        filesystem, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        filesystem, root = fs.FileSystem.from_uri(folder)
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
             sizes = []
@@ -48,6 +48,14 @@ def _writer(folder: str):
     return write
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system named, as Spark itself resolves it, so
+    that the tasks write to where Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return full.replace("file:/", "file:///", 1) if not full.startswith("file://") else full
+
+
 def land_bodies(bodies: DataFrame, folder: str) -> DataFrame:
     """Write each ``body`` unchanged as the file ``folder/<file_name>``.
 
@@ -59,8 +67,7 @@ def land_bodies(bodies: DataFrame, folder: str) -> DataFrame:
         "file_name", "body",
         (F.col("mtime") if "mtime" in bodies.columns else F.lit(None).cast("timestamp_ntz")).alias("mtime"),
     )
-    landed = src.mapInPandas(_writer(folder), LANDED_SCHEMA)
-    return landed
+    return src.mapInPandas(_writer(qualified(bodies.sparkSession, folder)), LANDED_SCHEMA)
 
 
 def utc_clock(moment: Column) -> Column:

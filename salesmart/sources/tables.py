@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.keys import mark_transferred
 from salesmart.schemas import TABLES, TableSpec
 
 
@@ -61,10 +62,14 @@ class Warehouse:
 
     def query(self, sql: str, names: list[str] | None = None) -> DataFrame:
         """Rows of a SQL query over the stored tables, each visible as a
-        temporary view under its table name."""
+        temporary view under its table name. ``Sales`` shows the transfer
+        flags as the ledger has them."""
         for name in names or list(TABLES):
             if self.exists(name):
-                self.table(name).createOrReplaceTempView(name)
+                rows = self.table(name)
+                if name == "Sales":
+                    rows = mark_transferred(rows, self.table("transferred"))
+                rows.createOrReplaceTempView(name)
         return self.spark.sql(sql)
 
     def conform(self, name: str, rows: DataFrame) -> DataFrame:

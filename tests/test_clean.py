@@ -1,4 +1,5 @@
 from salesmart.operators import clean, keys, quality
+from salesmart.plans.ingest import judge_batch
 from tests.fixtures import EDGE_LINES, lines_df, manifest_df, with_cell
 
 
@@ -61,10 +62,10 @@ def test_quality_rules_flag_bad_cells(spark):
     assert sorted((r.line_no, r.column_name) for r in nulls) == [(5, "rating"), (6, "city")]
 
 
-def test_validate_files_accepts_only_clean_files(spark):
+def test_a_batch_accepts_only_clean_files(spark):
     lines = lines_df(spark, {"ok.csv": EDGE_LINES, "bad.csv": [with_cell(EDGE_LINES[6], "rating", "99.95")]})
     files = manifest_df(spark, ["ok.csv", "bad.csv", "empty.csv"])
-    got = {r.file_name: (r.rows, r.clean_rows, r.violations, r.accepted) for r in quality.validate_files(lines, files).collect()}
+    got = {r.file_name: (r.rows, r.clean_rows, r.violations, r.accepted) for r in judge_batch(lines, files)[1].collect()}
     assert got == {"ok.csv": (7, 4, 0, True), "bad.csv": (1, 1, 1, False), "empty.csv": (0, 0, 0, True)}
 
 
@@ -72,5 +73,5 @@ def test_stored_copies_of_a_line_change_no_verdict_or_cleaned_line(spark):
     lines = lines_df(spark, {"ok.csv": EDGE_LINES})
     doubled = lines.unionByName(lines.where("line_no IN (1, 3)"))
     files = manifest_df(spark, ["ok.csv"])
-    assert quality.validate_files(doubled, files).collect() == quality.validate_files(lines, files).collect()
+    assert judge_batch(doubled, files)[1].collect() == judge_batch(lines, files)[1].collect()
     assert sorted(map(tuple, clean.clean_sales(doubled).collect())) == sorted(map(tuple, clean.clean_sales(lines).collect()))

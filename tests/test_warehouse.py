@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.audit import AuditLog, load_history
 from salesmart.plans.ingest import ingest_landing_files
-from salesmart.plans.nightly import nightly_load
+from salesmart.plans.nightly import load_landing_folder, nightly_load
 from salesmart.plans.transfer import (
     extract_pending, incremental_transfer, load_star, sales_with_flags, star_view,
 )
 from salesmart.sources.tables import SchemaMismatch, Warehouse
-from tests.fixtures import EDGE_LINES, lines_df, manifest_df, with_cell
+from salesmart.sources.landing import land_bodies
+from tests.fixtures import EDGE_LINES, HEADER, lines_df, manifest_df, with_cell
 
 
 def edge_inputs(spark):
@@ -91,6 +92,7 @@ def test_rejected_file_is_quarantined_and_retried(spark, scratch):
     assert wh.table("quarantine").where(F.col("feed_file") == "bad.csv").count() == 1
     second = ingest_landing_files(wh, lines, files)
     assert [r.file_name for r in second.files.collect()] == ["bad.csv"]
+    assert [(r.column_name, r.rule, r.value) for r in wh.table("quarantine").collect()] == [("rating", "type_range", "99.95")]
     assert "009-90-9000" not in {r.invoice_id for r in wh.table("Sales").collect()}
 
 
@@ -123,3 +125,43 @@ def test_audit_fold(spark):
     assert (h[10].status, h[10].error_message, h[10].row_count) == ("failed", "boom", None)
     assert (h[11].status, h[11].end_time) == ("in_progress", None)
     assert h[12].start_time is None
+
+
+def test_new_content_under_a_known_name_is_loaded(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    bad = with_cell(EDGE_LINES[6], "invoice_id", "009-90-9000").replace(",7.5", ",99.95")
+    nightly_load(wh, lines_df(spark, {"a.csv": [EDGE_LINES[0], bad]}), manifest_df(spark, ["a.csv"]))
+    assert wh.table("fact_sales").count() == 0
+    again = manifest_df(spark, ["a.csv"], dt.datetime(2019, 5, 9))
+    report = nightly_load(wh, lines_df(spark, {"a.csv": [EDGE_LINES[0]]}), again)
+    assert [tuple(r) for r in report.ingest.stored.collect()] == [("001-10-1000", "a.csv")]
+    assert wh.table("fact_sales").count() == 1
+
+
+def test_sql_over_sales_sees_the_true_flags(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    nightly_load(wh, *edge_inputs(spark))
+    assert wh.query("SELECT count(*) FROM Sales WHERE NOT is_transferred").first()[0] == 0
+    assert wh.query("SELECT count(*) FROM Sales WHERE is_transferred").first()[0] == 3
+
+
+def test_missing_tables_are_created_and_others_kept(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.append("Branch", spark.createDataFrame([(1, "x")], "branch_id long, branch_name string"))
+    created = wh.create_tables()
+    assert "Branch" not in created and "fact_sales" in created and wh.create_tables() == []
+    assert wh.table("Branch").count() == 1 and wh.table("fact_sales").count() == 0
+
+
+def test_a_folder_load_opens_only_new_files(spark, scratch):
+    wh, folder = Warehouse(spark, scratch + "/wh"), scratch + "/landing"
+
+    def land(name, line):
+        land_bodies(spark.createDataFrame([(name, HEADER + "\n" + line + "\n")], "file_name string, body string"), folder).count()
+
+    land("a.csv", EDGE_LINES[0])
+    assert load_landing_folder(wh, folder).ingest.new_sales == 1
+    land("b.csv", EDGE_LINES[6])
+    second = load_landing_folder(wh, folder).ingest
+    assert [r.file_name for r in second.files.collect()] == ["b.csv"] and second.new_sales == 1
+    assert load_landing_folder(wh, folder).ingest.new_sales == 0
