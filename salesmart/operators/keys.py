@@ -114,7 +114,9 @@ def max_ids(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
 
 def run_concurrently(tasks: list) -> None:
     """Run independent writes as concurrent Spark jobs (one driver thread
-    each); the first failure is raised after all have finished."""
+    each); the first failure is raised after all have finished. Build the
+    plans before: threads that are the first to use parts of Spark's
+    expression classes can lock each other out for good."""
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:

@@ -97,7 +97,8 @@ def add_lookup_members(wh: Warehouse, clean: DataFrame) -> None:
     tops = max_ids({e[1]: (stored[e[1]], e[3]) for e in ENTITIES})
     def add(nds: str, id_col: str, key_cols: tuple[str, ...]):
         fresh = new_members(members_of(stacked, nds, key_cols), stored[nds], key_cols)
-        return lambda: wh.append(nds, with_dense_ids(fresh, id_col, list(key_cols), tops[nds]))
+        numbered = wh.conform(nds, with_dense_ids(fresh, id_col, list(key_cols), tops[nds]))
+        return lambda: wh.append(nds, numbered)
 
     run_concurrently([add(e[1], e[3], e[5]) for e in ENTITIES])
 

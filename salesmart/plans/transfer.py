@@ -84,7 +84,8 @@ def add_dimension_members(wh: Warehouse, extracted: DataFrame) -> None:
     def add(dim: str, key_cols: tuple[str, ...], id_col: str):
         fresh = new_members(members_of(stacked, dim, key_cols, {"date": "date"}), stored[dim], key_cols)
         rows = builders[dim](fresh) if dim in builders else fresh
-        return lambda: wh.append(dim, with_dense_ids(rows, id_col, list(key_cols), tops[dim]))
+        numbered = wh.conform(dim, with_dense_ids(rows, id_col, list(key_cols), tops[dim]))
+        return lambda: wh.append(dim, numbered)
 
     run_concurrently([add(d, k, i) for d, k, i in every])
 
