@@ -68,6 +68,26 @@ class Kind:
     context: str
 
 
+#: Characters of an account number, by the countries whose numbers have so many.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account_pattern() -> str:
+    """Account numbers in groups of four. The country says where a number
+    ends, so that a word after it is not taken for its last group; only those
+    of other countries end where the groups do."""
+    def number(countries: str, groups: str, rest: str) -> str:
+        return rf"{countries}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{rest}"
+    rest = lambda n: rf"\x20?[A-Z0-9]{{{n}}}" if n else ""
+    known = [number(f"(?:{names.replace(' ', '|')})", str(size // 4 - 1), rest(size % 4)) for size, names in ACCOUNT_LENGTHS.items()]
+    other = number(f"(?!{'|'.join(ACCOUNT_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}", "2,7", rf"(?:{rest('1,3')})?")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 # Patterns don't start inside a run that an earlier start has already tried, and
 # repeat possessively, so that long runs take linear time and no deep stack.
 EMAIL = Kind(
@@ -80,7 +100,7 @@ PHONE = Kind(
     "phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]",
     lambda m: F.length(_digits(m)).between(9, 15), 0.6, "phone|call|tel|mobile|fax")
 IBAN = Kind(
-    "iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban", "", _account_pattern(),
     _mod97, 0.8, "iban|account|bank|konto|compte|cuenta")
 #: A number in national form says little alone: only a context word makes it count.
 LOCAL_PHONE = Kind(
