@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, main_text, mixing, near_duplicates, passages, personal_data, quality, sharding, token_lengths, warc
+from salesmart.llm import (
+    alignment, bpe, collocations, decontamination, main_text, mixing, near_duplicates, passages, personal_data, quality, sharding, token_lengths, warc)
 from salesmart.session import materialize, scratch_dir
 
 SHARDS = 8
@@ -93,8 +94,36 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def context_limits(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents and tokens within and beyond every context limit."""
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = _tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir)
     counted = token_lengths.with_token_counts(_table(spark, data_dir, "documents").select("text"), vocabulary)
     return token_lengths.limit_table(materialize(token_lengths.length_histogram(counted), "token-lengths"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's tokens and of the text that they decode to."""
+    file = _tokenizer("word_bpe_49k.json", tokenizer_dir)
+    coded = bpe.with_decoded_text(bpe.with_token_ids(_table(spark, data_dir, "documents").select("doc_id", "text"), file), file)
+    return coded.select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how
+    usual their links are among all documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = alignment.with_alignment(docs, _tokenizer("byte_bpe_50k.json", tokenizer_dir), _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+    digest = F.when(F.col("aligned.groups") == "", "").otherwise(F.sha2("aligned.groups", 256)).alias("groups_sha256")
+    rows = docs.select("doc_id", "aligned.n_a", "aligned.n_b", "aligned.n_groups", digest, "aligned.pairs", "aligned.times")
+    return alignment.with_link_counts(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
