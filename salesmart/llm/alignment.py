@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -85,16 +86,19 @@ class Aligner:
         data = text.encode()
         if b"".join(a) != data or b"".join(b) != data:
             return None
-        place = [0, *np.cumsum([len(c.encode()) for c in text]).tolist()] if len(data) > len(text) else range(len(text) + 1)
-        ends_a = byte_ends(((place[low], place[high]) for low, high in found.offsets), a, data)
-        ends_b = byte_ends(((p.begin + 1 if p.begin else 0, p.end + 1) for p in parts), b, data)
+        if text.isascii():  # every character is one byte, and the spans are exact
+            ends_a, ends_b = [high for _, high in found.offsets], [p.end + 1 for p in parts]
+        else:
+            place = [0, *accumulate(len(c.encode()) for c in text)]
+            ends_a = byte_ends(((place[low], place[high]) for low, high in found.offsets), a, data)
+            ends_b = byte_ends(((p.begin + 1 if p.begin else 0, p.end + 1) for p in parts), b, data)
         groups, pairs, i, j, first_a, first_b = [], [], 0, 0, 0, 0
         while i < len(ids_a):  # tokens i and j overlap; go on with the one that ends first
             pairs.append(ids_a[i] << 32 | ids_b[j])
             end_a, end_b = ends_a[i], ends_b[j]
             i, j = i + (end_a <= end_b), j + (end_b <= end_a)
             if end_a == end_b:
-                groups.append(",".join(map(str, ids_a[first_a:i])) + "|" + ",".join(map(str, ids_b[first_b:j])))
+                groups.append(f"{','.join(map(str, ids_a[first_a:i]))}|{','.join(map(str, ids_b[first_b:j]))}")
                 first_a, first_b = i, j
         return Piece(len(ids_a), len(ids_b), len(groups), ";".join(groups), np.array(pairs, np.int64))
 

@@ -15,18 +15,19 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pieces of text whose result a task remembers, and their greatest length.
-REMEMBERED, LONGEST = 200_000, 64
+#: How many results a task remembers of each kind, and the greatest length of such a piece of text.
+REMEMBERED, LONGEST = 400_000, 64
 
 
 class Remembered(dict):
-    """Results of a function of short strings, worked out once while there is room."""
+    """Results of a function of short keys, worked out once while there is room."""
 
     def __init__(self, function: Callable):
         self.function = function
@@ -64,6 +65,7 @@ class TokenAutomaton:
             self.target[a] = n
         self.missing = lru_cache(2048)(self._missing)
         self.possible = lru_cache(None)(self._possible)
+        self.table = Remembered(lambda at: self.step(*at))
 
     def _missing(self, state: int) -> dict[str, int]:
         """The arcs that a state lacks, each with the merge that took it first."""
@@ -108,11 +110,15 @@ class Codec:
         self.automaton = TokenAutomaton([tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]])
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.split = re.compile("|".join(re.escape(t) for t in sorted(self.added, key=len, reverse=True)) or "(?!)")
+        self.packed = {t: i.to_bytes(4, "little") for t, i in (self.ids | self.added).items()}
         self.labels = {i: t for t, i in (self.ids | self.added).items()}
         self.of_word, self.of_piece = Remembered(self.encode_word), Remembered(self.encode_piece)
         # where white space only separates words, texts are taken apart there
         self.apart = self.words("a \n b") == self.words("a") + self.words("b") and not any(re.search(r"\s", t) for t in self.added)
 
+        # a run of the letters A-Z is then one word, perhaps in lower case
+        self.plain = next((f for f in (str, str.lower) if self.apart and self.words(ascii_letters) == [f(ascii_letters)]), None)
+
     def words(self, text: str) -> list[str]:
         """The words that are encoded one by one, as the file's rules split them."""
         if self.library.normalizer:
@@ -120,26 +126,34 @@ class Codec:
         return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(text)] if text else []
 
     def encode_word(self, word: str) -> bytes:
-        symbols = [s for s in (*word[:-1], word[-1] + self.suffix) if s in self.ids]
-        text, n = "".join(symbols), len(symbols)
-        ends = [0, *np.cumsum([len(s) for s in symbols]).tolist()]
-        came, states, step = [(0, "")] * (n + 1), [0] * (n + 1), self.automaton.step
-        for low in range(n):
-            for high in range(low + 1, min(low + self.longest, n) + 1):
-                token = text[ends[low] : ends[high]]
-                if token in self.ids and (state := step(states[low], token)) is not None:
-                    came[high], states[high] = (low, token), state
-        found = []
-        while n:
-            n, token = came[n]
-            found.append(self.ids[token])
-        return np.array(found[::-1], "<u4").tobytes()
+        """Follow the arcs that spell the word, longer tokens first, and turn
+        back where a state has no way on. No place is reached twice, as the
+        part of the word before it has one path too."""
+        ids, step = self.ids, self.automaton.table.__getitem__
+        last = word[-1] + self.suffix
+        text = "".join([c for c in word[:-1] if c in ids]) + (last if last in ids else "")
+        n = len(text) - (len(self.suffix) if last in ids else 0)
+        path, low, high, state = [], 0, min(self.longest, n), 0
+        while low < n:
+            while high > low:
+                token = text[low:high] if high < n else text[low:]
+                if token in ids and (to := step((state, token))) is not None:
+                    path.append((token, low, high, state))
+                    low, high, state = high, min(high + self.longest, n), to
+                    break
+                high -= 1
+            else:
+                _, low, high, state = path.pop()
+                high -= 1
+        return b"".join([self.packed[step[0]] for step in path])
 
     def encode_piece(self, piece: bytes) -> bytes:
+        if self.plain and piece.isalpha() and piece.isascii():
+            return self.of_word[self.plain(piece.decode())]
         text, found, at = piece.decode(), [], 0
         for m in self.split.finditer(text):
             found += map(self.of_word.__getitem__, self.words(text[at : m.start()]))
-            found.append(np.array([self.added[m[0]]], "<u4").tobytes())
+            found.append(self.packed[m[0]])
             at = m.end()
         return b"".join([*found, *map(self.of_word.__getitem__, self.words(text[at:]))])
 

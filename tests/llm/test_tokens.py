@@ -38,6 +38,7 @@ def test_automaton_has_the_path_that_the_merges_leave(rng):
                 merges.append(pair)
         codec = bpe.Codec.__new__(bpe.Codec)
         codec.ids, codec.suffix, codec.longest = {t: i for i, t in enumerate(tokens)}, "", max(map(len, tokens))
+        codec.packed = {t: i.to_bytes(4, "little") for t, i in codec.ids.items()}
         codec.automaton = bpe.TokenAutomaton(merges)
         for _ in range(10):
             word = "".join(rng.choice(letters) for _ in range(rng.randint(1, 12)))
