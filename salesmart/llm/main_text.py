@@ -22,6 +22,8 @@ TAG = re.compile(
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements whose content is no text of the page.
 SKIPPED = {"script", "style", "head", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "select", "button", "object", "canvas", "audio", "video"}
+#: Those whose content goes on to the end of the page if no tag ends them; the others are then taken as empty.
+RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that close themselves when the next one starts, and so are no containers here.
@@ -53,7 +55,8 @@ class Block:
 def _landmark(tag: str, attributes: str, inside: int) -> tuple[int, int]:
     """1 if an element marks an article, -1 if it marks something else, 0 if
     neither; and how far its names speak against an article: 2 for a whole name,
-    1 for a part of one. In an article they are a hint only, since sections are
+    1 for a part of one, unless it says that something is there or missing
+    (``has-sidebar``). In an article they are a hint only, since sections are
     named for their subjects, and ids of headings and paragraphs are just anchors."""
     if tag == "header" and inside > 0:  # an article's own heading
         return 0, 0
@@ -65,11 +68,9 @@ def _landmark(tag: str, attributes: str, inside: int) -> tuple[int, int]:
         return 0, 0
     found = [(m[1].lower(), "".join(filter(None, m.groups()[1:])).lower()) for m in ATTRIBUTE.finditer(attributes)]
     names = {x for kind, value in found if kind != "id" or tag not in LOOSE for x in value.split()}
-    parts = {x for name in names for x in re.split("[_-]+", name)}
-    if names & OTHER_NAMES:
-        return (0, 2) if inside > 0 else (-1, 2)
+    parts = {x for name in names if not re.search("(^|[_-])(has|with|no|without)[_-]", name) for x in re.split("[_-]+", name)}
     if parts & OTHER_NAMES:
-        return 0, 1
+        return (0 if inside > 0 else -1), 1 + bool(names & OTHER_NAMES)
     return int(bool(parts & ARTICLE_NAMES)), 0
 
 
@@ -80,6 +81,7 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked: list[str] = []
     stack: list[tuple[str, int, int]] = []  # each with the landmark and the names that hold in it
+    unended: set[str] = set()
     at, in_link, own, prose = 0, False, (0, 0), 0  # own: what holds in an element without a container
 
     def within(mark: int, named: int) -> tuple[int, int]:
@@ -113,10 +115,14 @@ def blocks(page: str) -> list[Block]:
                     while stack.pop()[0] != tag:
                         pass
         elif tag in SKIPPED:
-            end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(page, at)
-            if tag == "head" and not end:  # a head without an end stops at the body
-                end = re.compile(r"(?=<body)", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if tag in unended or (tag in ("svg", "math") and m[3].endswith("/")):
+                continue
+            if end := re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(page, at):
+                at = end.end()
+            elif tag in RAW:
+                at = len(page)
+            else:
+                unended.add(tag)
         elif tag == "a":
             in_link = True
         elif tag == "br":
