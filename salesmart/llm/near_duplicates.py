@@ -114,10 +114,11 @@ def group_near_duplicates(docs: DataFrame, distance: int = 2) -> DataFrame:
     member = connected(close_links(firsts.select("f"), distance)).withColumnRenamed("node", "f")
     grouped = firsts.join(member, "f", "left").withColumn("component", F.coalesce("component", "f"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = materialize(grouped.join(smallest, "component").select("f", "component", "component_id"), "simhash-groups")
+    free = "_" * (1 + max(map(len, docs.columns)))  # longer than any name of the input
     hexed = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return docs.join(named, F.col("simhash") == F.col("f")).select(
-        *docs.columns, hexed("simhash").alias("fingerprint"), hexed("component").alias("group"), "component_id")
+    named = grouped.join(smallest, "component").select(
+        F.col("f").alias(free), hexed("f").alias("fingerprint"), hexed("component").alias("group"), "component_id")
+    return docs.join(materialize(named, "simhash-groups"), F.col("simhash") == F.col(free)).drop(free)
 
 
 def one_of_each(grouped: DataFrame) -> DataFrame:

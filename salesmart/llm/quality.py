@@ -102,17 +102,29 @@ def _whole(text: Column) -> Column:
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000, seed: int = 42) -> list[Rule]:
     """The rules by texts rejected per second, measured on about
-    ``sample_rows`` texts; rules that reject none there follow by cost."""
+    ``sample_rows`` texts; rules that reject none there follow by cost.
+
+    A rule's cost is its best time of several passes over the sample, less that
+    of a pass that only reads the texts, so planning and compiling don't count.
+    """
     rows = docs.count()
     sample = docs.select("text").sample(min(1.0, sample_rows / max(rows, 1)), seed)
-    sample = materialize(sample.coalesce(4), "rule-sample")
-    sample.agg(F.sum(F.length("text"))).collect()
+    sample = materialize(sample.repartition(4), "rule-sample")
+
+    def timed(found: Column) -> tuple[int, float]:
+        counted, times = sample.agg(F.count_if(found)), []
+        for _ in range(4):  # the first one compiles
+            began = time.perf_counter()
+            rejected = counted.first()[0]
+            times.append(time.perf_counter() - began)
+        return rejected, min(times[1:])
+
+    reading = timed(F.length("text") < 0)[1]
     worth = []
     for place, rule in enumerate(rules):
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects(_whole(F.col("text"))))).first()[0]
-        took = time.perf_counter() - began
-        worth.append((-rejected / took, took, place))
+        rejected, took = timed(rule.rejects(_whole(F.col("text"))))
+        cost = max(took - reading, 1e-3)
+        worth.append((-rejected / cost, cost, place))
     return [rules[place] for _, _, place in sorted(worth)]
 
 

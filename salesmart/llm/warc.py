@@ -128,43 +128,47 @@ def _record_at(data: bytes, at: int) -> tuple[int, dict] | None:
     return end + 4, found
 
 
-def _unpacked(data: bytes, at: int) -> tuple[int, bytes] | None:
-    """The content of the gzip member at ``at`` and where the member ends."""
-    unpacker, parts = zlib.decompressobj(31), []
+def _unpacked(data: bytes, at: int) -> tuple[int, bytes]:
+    """Where the gzip member at ``at`` ends and its content; of a damaged or
+    unended member, 0 and what could be unpacked."""
+    unpacker, parts, step = zlib.decompressobj(31), [], PIECE
     while at < len(data) and not unpacker.eof:
-        piece = data[at : at + PIECE]
+        before = unpacker.copy()
         try:
-            parts.append(unpacker.decompress(piece))
+            parts.append(unpacker.decompress(data[at : at + step]))
+            at = min(at + step, len(data))
         except zlib.error:
-            return None
-        at += len(piece)
-    return (at - len(unpacker.unused_data), b"".join(parts)) if unpacker.eof else None
+            if step == 1:
+                return 0, b"".join(parts)
+            unpacker, step = before, step // 8 or 1  # go up to the damage in smaller steps
+    return (at - len(unpacker.unused_data) if unpacker.eof else 0), b"".join(parts)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """The records of an archive and the gaps between them, in order. Records
-    in a gzip member have the member's place."""
+    in a gzip member have the member's place. The bytes of a damaged member are
+    a gap, but its valid records are kept, with length 0. If all of them look
+    valid, the damage is in their headers, which no digest covers, and none is."""
     at, gap = 0, 0
     while at < len(data):
         found, end = [], 0
         if data.startswith(MEMBER, at):
-            if unpacked := _unpacked(data, at):
-                end, content = unpacked
-                found = [x for x in salvage(content) if x["kind"] == "record"]
-                if found or not content:
-                    lost = len(content) - sum(x["length"] for x in found)
-                    found = [x | {"offset": at, "length": end - at} for x in found]
-                    if lost:
-                        found.append({"kind": "gap", "offset": at, "length": end - at})
-                else:
-                    end = 0
+            end, content = _unpacked(data, at)
+            found = [x for x in salvage(content) if x["kind"] == "record"]
+            lost = len(content) - sum(x["length"] for x in found)
+            found = [x | {"offset": at, "length": max(end - at, 0)} for x in found if end or lost]
+            if end and lost and found:
+                found.append({"kind": "gap", "offset": at, "length": end - at})
+            elif content and not found:
+                end = 0
         elif one := _record_at(data, at):
             end = one[0]
             found = [one[1] | {"offset": at, "length": end - at}]
+        if (found or end) and gap < at:
+            yield {"kind": "gap", "offset": gap, "length": at - gap}
+            gap = at
+        yield from found
         if end:
-            if gap < at:
-                yield {"kind": "gap", "offset": gap, "length": at - gap}
-            yield from found
             at = gap = end
             continue
         member, version = data.find(MEMBER, at + 1), VERSION.search(data, at + 1)

@@ -132,6 +132,13 @@ def test_measures_and_verdicts(spark, prose, rng):
     assert quality.judge(docs.limit(0)).count() == 0
 
 
+def test_rules_are_ordered_by_what_they_reject_for_their_cost(spark, prose):
+    docs = spark.createDataFrame([(prose(300),) for _ in range(400)] + [("short",)] * 200, "text string")
+    slow = quality.Rule("slow", lambda text: quality.let(F.transform(F.sequence(F.lit(1), F.lit(400)), lambda i: F.sha2(F.concat(text, i.cast("string")), 512)), F.size) < 0)
+    order = [[r.name for r in quality.order_rules(docs, (slow, quality.FEW_WORDS, quality.REPETITIVE))] for _ in range(2)]
+    assert order == [["few_words", "repetitive", "slow"]] * 2
+
+
 def test_token_limits(spark, prose, scratch):
     # a vocabulary made up for the test: the 256 bytes and one pair
     tokens = [bytes([b]) for b in range(256)] + [b"ab"]
