@@ -11,8 +11,8 @@ distinct piece is aligned once in a task.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.bpe import Remembered
+from salesmart.llm.bpe import LONGEST, REMEMBERED
 from salesmart.session import materialize
 
 #: A space between words that ends one piece and starts the next.
 CUT = re.compile(r"(?<=[!-~\w]) (?=[!-~\w])")
+#: A piece that may stand beside others in one text, as a text would be cut at both its ends.
+PLAIN = re.compile(r"[!-~\w](?:[^▁]*[!-~\w])?")
+#: Pieces that are aligned in one text, and letters of texts whose pieces are looked up at once.
+TOGETHER, PART = 2000, 1 << 20
 #: So many pairs of tokens, the most frequent ones, are sent to every task.
 FREQUENT = 100_000
 ALIGNED = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups:string,pairs:array<bigint>,times:array<bigint>>"
@@ -37,7 +41,7 @@ class Piece(NamedTuple):
     n_b: int
     n_groups: int
     groups: str
-    pairs: np.ndarray
+    pairs: bytes
 
 
 def _byte_values() -> dict[str, int]:
@@ -48,15 +52,12 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def byte_ends(spans: Iterable[tuple[int, int]], tokens: list[bytes], text: bytes) -> list[int]:
-    """Where each token ends in ``text``. A span is taken as it is if it starts
-    where the last token ended and holds the token's bytes; the others are parts
-    of characters and get their ends from their bytes."""
-    at, ends = 0, []
-    for (low, high), token in zip(spans, tokens):
-        at = high if low == at and text[low:high] == token else at + len(token)
-        ends.append(at)
-    return ends
+def byte_ends(low: list[int], high: list[int], sizes: list[int]) -> np.ndarray:
+    """Where tokens end in the bytes of a text. A span that is as long as its
+    token's bytes is taken as it is; the others belong to parts of characters,
+    or to a space that was added, and end where their bytes do."""
+    low, high, sizes = np.array(low), np.array(high), np.array(sizes)
+    return np.where(high - low == sizes, high, np.cumsum(sizes))
 
 
 class Aligner:
@@ -74,42 +75,73 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.apart = not any(re.search("[^▁]▁", p) for p in pieces)
-        self.known = Remembered(self.align_piece)
-
-    def align_piece(self, piece: str) -> Piece | None:
-        """The tokens of a space and the piece; None if their bytes differ from it."""
-        text = f" {piece}"
-        found = self.a.encode(text, add_special_tokens=False)
-        parts = self.b.encode(piece, return_type="proto").pieces
+        self.known: dict[str, Piece | None] = {}
+
+    def align_pieces(self, pieces: list[str]) -> list[Piece | None]:
+        """Align the tokens of a space and each piece; None where their bytes
+        differ from it. Several pieces must match ``PLAIN``."""
+        text = " ".join(pieces)
+        data = f" {text}".encode()
+        found, parts = self.a.encode(f" {text}", add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
         ids_a, ids_b = found.ids, [p.id for p in parts]
-        a, b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        data = text.encode()
-        if b"".join(a) != data or b"".join(b) != data:
-            return None
-        if text.isascii():  # every character is one byte, and the spans are exact
-            ends_a, ends_b = [high for _, high in found.offsets], [p.end + 1 for p in parts]
-        else:
-            place = [0, *accumulate(len(c.encode()) for c in text)]
-            ends_a = byte_ends(((place[low], place[high]) for low, high in found.offsets), a, data)
-            ends_b = byte_ends(((p.begin + 1 if p.begin else 0, p.end + 1) for p in parts), b, data)
-        groups, pairs, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        while i < len(ids_a):  # tokens i and j overlap; go on with the one that ends first
-            pairs.append(ids_a[i] << 32 | ids_b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, ids_a[first_a:i]))}|{','.join(map(str, ids_b[first_b:j]))}")
-                first_a, first_b = i, j
-        return Piece(len(ids_a), len(ids_b), len(groups), ";".join(groups), np.array(pairs, np.int64))
-
-    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        """(n_a, n_b, n_groups, groups, pairs, times) of a whole text."""
-        pieces = [self.known[p] for p in (CUT.split(text) if self.apart else [text])] if text else [None]
-        if None in pieces:
+        bytes_a, bytes_b = list(map(self.bytes_a.__getitem__, ids_a)), list(map(self.bytes_b.__getitem__, ids_b))
+        if b"".join(bytes_a) != data or b"".join(bytes_b) != data:
+            half = len(pieces) // 2
+            return self.align_pieces(pieces[:half]) + self.align_pieces(pieces[half:]) if half else [None]
+        low, high = np.array(found.offsets).T
+        if len(data) > len(text) + 1:  # from characters to bytes
+            starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+            low, high = (np.append(starts, len(data))[x] for x in (low, high))
+        ends_a = byte_ends(low, high, list(map(len, bytes_a)))
+        ends_b = byte_ends([p.begin + 1 for p in parts], [p.end + 1 for p in parts], list(map(len, bytes_b)))
+        ends = np.union1d(ends_a, ends_b)  # between two of them lies the overlap of one pair of tokens
+        a, b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        pairs = (np.array(ids_a)[a] << 32 | np.array(ids_b)[b]).tobytes()
+        both = (ends_a[a] == ends) & (ends_b[b] == ends)
+        to_a, to_b = (a[both] + 1).tolist(), (b[both] + 1).tolist()
+        names_a, names_b = list(map(str, ids_a)), list(map(str, ids_b))
+        groups = [
+            f"{names_a[i]}|{names_b[j]}" if x - i == y - j == 1 else f"{','.join(names_a[i:x])}|{','.join(names_b[j:y])}"
+            for i, x, j, y in zip([0, *to_a], to_a, [0, *to_b], to_b)]
+        stops = np.cumsum([len(p.encode()) + 1 for p in pieces])
+        pair, group = (np.searchsorted(e, stops, "right").tolist() for e in (ends, ends[both]))
+        aligned, p, g = [], 0, 0
+        for q, h in zip(pair, group):
+            first_a, first_b = (to_a[g - 1], to_b[g - 1]) if g else (0, 0)
+            aligned.append(Piece(to_a[h - 1] - first_a, to_b[h - 1] - first_b, h - g, ";".join(groups[g:h]), pairs[8 * p : 8 * q]))
+            p, g = q, h
+        return aligned
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
+        """(n_a, n_b, n_groups, groups, pairs, times) of each whole text."""
+        at = 0
+        while at < len(texts):
+            stop, size = at, 0
+            while stop < len(texts) and size < PART:
+                size += len(texts[stop])
+                stop += 1
+            cut = [(CUT.split(t) if self.apart else [t]) if t else [] for t in texts[at:stop]]
+            at = stop
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            new = [p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in self.known]
+            plain = [p for p in new if len(p) <= LONGEST and PLAIN.fullmatch(p)] if self.apart else []
+            for i in range(0, len(plain), TOGETHER):
+                self.known.update(zip(plain[i : i + TOGETHER], self.align_pieces(plain[i : i + TOGETHER])))
+            self.known.update((p, self.align_pieces([p])[0]) for p in new if p not in self.known)
+            for pieces in cut:
+                yield self.joined([self.known[p] for p in pieces])
+            for p in new:
+                if len(p) > LONGEST:
+                    del self.known[p]
+
+    @staticmethod
+    def joined(pieces: list[Piece | None]) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
+        if not pieces or None in pieces:
             return 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
-        pairs, times = np.unique(np.concatenate([p.pairs for p in pieces]), return_counts=True)
-        n_a, n_b, n_groups = (sum(p[k] for p in pieces) for k in range(3))
-        return n_a, n_b, n_groups, ";".join([p.groups for p in pieces]), pairs, times
+        n_a, n_b, n_groups, groups, pairs = zip(*pieces)
+        pairs, times = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
+        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), pairs, times
 
 
 def with_alignment(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
@@ -136,7 +168,7 @@ def with_alignment(docs: DataFrame, byte_level_file: str, piece_file: str) -> Da
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = Aligner(*files)
         for texts in batches:
-            n_a, n_b, n_groups, groups, pairs, times = zip(*(aligner.align(t.as_py() or "") for t in texts))
+            n_a, n_b, n_groups, groups, pairs, times = zip(*aligner.align([t or "" for t in texts.to_pylist()]))
             bounds = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
             lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(c), pa.int64())) for c in (pairs, times)]
             counts = [pa.array(c, pa.int64()) for c in (n_a, n_b, n_groups)]

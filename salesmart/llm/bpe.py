@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from string import ascii_letters
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How many results a task remembers of each kind, and the greatest length of such a piece of text.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 150_000, 64
 
 
 class Remembered(dict):
@@ -107,7 +107,7 @@ class Codec:
         self.ids = model["vocab"]
         self.suffix = model.get("end_of_word_suffix") or ""
         self.longest = max(map(len, self.ids))
-        self.automaton = TokenAutomaton([tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]])
+        self.merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.split = re.compile("|".join(re.escape(t) for t in sorted(self.added, key=len, reverse=True)) or "(?!)")
         self.packed = {t: i.to_bytes(4, "little") for t, i in (self.ids | self.added).items()}
@@ -119,6 +119,10 @@ class Codec:
         # a run of the letters A-Z is then one word, perhaps in lower case
         self.plain = next((f for f in (str, str.lower) if self.apart and self.words(ascii_letters) == [f(ascii_letters)]), None)
 
+    @cached_property
+    def automaton(self) -> TokenAutomaton:
+        return TokenAutomaton(self.merges)
+
     def words(self, text: str) -> list[str]:
         """The words that are encoded one by one, as the file's rules split them."""
         if self.library.normalizer:
