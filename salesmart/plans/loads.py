@@ -168,13 +168,13 @@ def file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why files stay out: the failing cells of each rejected file and rule.
-    The files are ingested in two runs; the second tries the files that the
-    first rejected again, and the quarantine keeps their cells once."""
+    Each landing day has a run of its own, which also tries the files rejected
+    so far; the quarantine keeps their cells once."""
     wh = new_warehouse(spark)
     lines, files = raw_lines(spark, data_dir), landing_manifest(spark, data_dir)
     audit = AuditLog(wh)
-    ingest_landing_files(wh, lines, landed_before(files, dt.date(2019, 3, 15)), audit)
-    ingest_landing_files(wh, lines, files, audit)
+    for (day,) in files.select(F.to_date("landed_at").alias("day")).distinct().orderBy("day").collect():
+        ingest_landing_files(wh, lines, landed_before(files, day + dt.timedelta(days=1)), audit)
     loaded = wh.table("processed_files").select(F.col("file_name").alias("feed_file"), "landed_at")
     kept = wh.table("quarantine").join(loaded, ["feed_file", "landed_at"], "left_anti")
     cell = F.struct("line_no", "column_name", "value")

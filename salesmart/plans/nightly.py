@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from salesmart.operators.audit import AuditLog
 from salesmart.plans.ingest import IngestReport, ingest_landing_files, pending_files
 from salesmart.plans.transfer import TransferReport, incremental_transfer
-from salesmart.schemas import RAW_ROW_SCHEMA
 from salesmart.session import materialize
-from salesmart.sources.csv import read_landed_csv
+from salesmart.sources.csv import read_landing_folder
 from salesmart.sources.landing import list_landing
 from salesmart.sources.tables import Warehouse
 
@@ -34,10 +33,14 @@ def nightly_load(wh: Warehouse, lines: DataFrame, files: DataFrame, audit: Audit
     return NightlyReport(ingest, transfer)
 
 
-def load_landing_folder(wh: Warehouse, folder: str, audit: AuditLog | None = None) -> NightlyReport:
-    """The nightly load of a landing folder. It lists the folder, but opens
-    only the files not processed yet; their paths pass through the driver."""
-    new = materialize(pending_files(wh, list_landing(wh.spark, folder)), "new-files")
-    paths = [r.path for r in new.select("path").collect()]
-    lines = read_landed_csv(wh.spark, paths) if paths else wh.spark.createDataFrame([], RAW_ROW_SCHEMA)
+def load_files(wh: Warehouse, folder: str, files: DataFrame, audit: AuditLog | None = None) -> NightlyReport:
+    """The nightly load of those listed files of a landing folder that are not
+    processed yet. Only these are opened; their paths pass through the driver."""
+    new = materialize(pending_files(wh, files), "new-files")
+    lines = read_landing_folder(wh.spark, folder, [r.path for r in new.select("path").collect()])
     return nightly_load(wh, materialize(lines, "new-lines"), new.drop("path"), audit)
+
+
+def load_landing_folder(wh: Warehouse, folder: str, audit: AuditLog | None = None) -> NightlyReport:
+    """The nightly load of a landing folder."""
+    return load_files(wh, folder, list_landing(wh.spark, folder), audit)

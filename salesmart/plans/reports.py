@@ -152,8 +152,10 @@ def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-per-invoice lines rounded to their stored types."""
-    chosen = first_row_per_key(spark, data_dir)
+    """First-per-invoice lines rounded to their stored types, once, from the
+    decimals as they landed."""
+    lines = clean.clean_sales(raw_lines(spark, data_dir), COMPARE_DECIMAL)
+    chosen = keys.first_row_per_key(lines, landing_manifest(spark, data_dir))
     return clean.conform_types(
         chosen.select("invoice_id", *DECIMAL_MEASURES, "quantity", "date", "time"),
         keep=["invoice_id", "quantity", "date", "time"],

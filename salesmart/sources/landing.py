@@ -75,21 +75,24 @@ def utc_clock(moment: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files directly in ``folder``: name, size and modification
-    time (file contents are not read)."""
-    listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", False).load(folder)
-    )
-    return listing.select(
-        F.col("path"),
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+def listed(files: DataFrame) -> DataFrame:
+    """Path, name, size and modification time of ``binaryFile`` rows; file
+    contents are not read."""
+    return files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("length").alias("size_bytes"),
         utc_clock(F.col("modificationTime")).alias("landed_at"),
     )
 
 
+def list_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.csv`` files directly in ``folder``."""
+    return listed(
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", False).load(folder))
+
+
 FILE_IDENTITY = ["file_name", "size_bytes", "landed_at"]
 
 
@@ -99,17 +102,14 @@ def unread_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return listing.join(ledger.select(*FILE_IDENTITY).distinct(), FILE_IDENTITY, "left_anti")
 
 
-def read_unread_files(spark: SparkSession, listing: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Landed lines of the listed files not read before, and those files.
+def read_unread_files(spark: SparkSession, folder: str, listing: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Landed lines of the listed files of ``folder`` not read before, and those files.
 
-    Only the paths of this run's new files reach the driver, to hand them
+    Only the paths of this run's new files reach the driver, to name them
     to the CSV reader; their contents are read by the executors.
     """
     from salesmart.session import materialize
-    from salesmart.sources.csv import read_landed_csv
+    from salesmart.sources.csv import read_landing_folder
 
     new = materialize(unread_files(listing, ledger), "unread")
-    paths = [r[0] for r in new.select("path").collect()]
-    if not paths:
-        return None, new
-    return read_landed_csv(spark, paths), new
+    return read_landing_folder(spark, folder, [r[0] for r in new.select("path").collect()]), new

@@ -66,3 +66,10 @@ def test_http_bodies_and_outcomes(spark):
     out = {r.response_id: (r.landed, r.status, r.row_count, r.error) for r in fetch_outcomes(responses).collect()}
     assert out == {1: (True, "success", 2, None), 2: (False, "failed", None, "HTTP 503"),
                    3: (False, "failed", None, "no response"), 4: (True, "success", 0, None)}
+
+
+def test_file_names_read_back_as_they_were(spark, scratch):
+    names = ["a+b.csv", "a b.csv", "a%2Bb.csv", "é=1.csv"]
+    path = scratch + "/names"
+    write_sales_csv(lines_df(spark, {n: EDGE_LINES[:1] for n in names}), path)
+    assert sorted(r.feed_file for r in read_sales_csv(spark, path).collect()) == sorted(names)
