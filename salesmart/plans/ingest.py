@@ -111,7 +111,7 @@ def sales_rows(chosen: DataFrame, lookups: dict[str, DataFrame], extra: tuple[st
     return keyed.select(*cols, F.lit(False).alias("is_transferred"), *extra)
 
 
-def store_new_sales(wh: Warehouse, clean: DataFrame, files: DataFrame) -> DataFrame:
+def store_new_sales(wh: Warehouse, clean: DataFrame, files: DataFrame, load_id: int = 0) -> DataFrame:
     """Insert every invoice of ``clean`` not yet stored, from its earliest
     arriving line; stored invoices never change. Returns the new invoices
     with the file each was stored from, ``(invoice_id, file_name)``."""
@@ -120,7 +120,7 @@ def store_new_sales(wh: Warehouse, clean: DataFrame, files: DataFrame) -> DataFr
     chosen = insert_if_absent(first, stored, ["invoice_id"])
     rows = sales_rows(chosen.drop("line_no"), wh.tables(NDS_LOOKUPS), extra=("feed_file",))
     keyed = with_sequence_ids(rows, "sale_id", max_id(stored, "sale_id"))
-    wh.append("Sales", keyed.drop("feed_file"))
+    wh.append("Sales", keyed.drop("feed_file").withColumn("load", F.lit(load_id)))
     return keyed.select("invoice_id", F.col("feed_file").alias("file_name"))
 
 
@@ -171,7 +171,7 @@ def ingest_landing_files(
         clean = accepted_lines(dedup, report)
 
         add_lookup_members(wh, clean)
-        stored = store_new_sales(wh, clean, todo)
+        stored = store_new_sales(wh, clean, todo, run.load_id)
         per_file_new = materialize(
             stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_new")), "new-per-file")
         quarantine_rejected(wh, dedup, report, run.load_id)

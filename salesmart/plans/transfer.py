@@ -5,7 +5,9 @@ and written to the shared checkpoint folder; unseen members go into the seven di
 yet in ``fact_sales`` are inserted with their seven keys, and only then are
 the extracted invoices marked transferred. Parquet has no UPDATE, so the
 mark is an append to the ``transferred`` ledger and ``Sales.is_transferred``
-is read through it. A stop between the fact write and the mark is repaired
+is read through it. Sales and marks are kept by the ingest run that stored the
+sale; once all sales of a run are marked, it is closed and later transfers
+don't read its folders. A stop between the fact write and the mark is repaired
 by the next run: the facts are skipped by key and the marks are written.
 """
 
@@ -57,7 +59,7 @@ def denormalize_sales(sales: DataFrame, lookups: dict[str, DataFrame]) -> DataFr
     out = pending_sales(sales)
     for _entity, nds, _dds, id_col, _row, key_cols in ENTITIES:
         out = out.join(lookups[nds].select(id_col, *key_cols), id_col, "inner")
-    return out.select(*SALES_COLUMNS, *LABELS)
+    return out.select(*SALES_COLUMNS, *LABELS, *[c for c in ("load",) if c in sales.columns])
 
 
 def date_members(dates: DataFrame) -> DataFrame:
@@ -113,13 +115,27 @@ def load_star(wh: Warehouse, extracted: DataFrame) -> int:
     return numbered.count()
 
 
+def open_sales(wh: Warehouse) -> DataFrame:
+    """Sales of the loads that are not closed, with their flags and ``load``."""
+    return mark_transferred(wh.open_rows("Sales"), wh.open_rows("transferred"))
+
+
 def extract_pending(wh: Warehouse) -> DataFrame:
     """Pending, fully resolvable sales with their labels, materialized once."""
-    return materialize(denormalize_sales(sales_with_flags(wh), wh.tables(NDS_LOOKUPS)), "extracted")
+    return materialize(denormalize_sales(open_sales(wh), wh.tables(NDS_LOOKUPS)), "extracted")
 
 
 def record_marks(wh: Warehouse, extracted: DataFrame, run: LoadRun) -> None:
-    wh.append("transferred", extracted.select("invoice_id", F.lit(run.load_id).alias("load_id")))
+    wh.append("transferred", extracted.select("invoice_id", F.lit(run.load_id).alias("load_id"), "load"))
+
+
+def close_loads(wh: Warehouse) -> None:
+    """Close the ingest runs that have ended and have no pending sale left.
+    A sale without a lookup member keeps its run open."""
+    ended = wh.table("processed_files").select(F.col("load_id").alias("load")).distinct()
+    pending = F.count_if(F.col("is_transferred") == F.lit(False))
+    done = open_sales(wh).groupBy("load").agg(pending.alias("pending")).where("pending = 0").select("load")
+    wh.append("closed_loads", materialize(done.join(ended, "load", "left_semi").coalesce(1), "closed"))
 
 
 def incremental_transfer(wh: Warehouse, audit: AuditLog | None = None) -> TransferReport:
@@ -133,6 +149,7 @@ def incremental_transfer(wh: Warehouse, audit: AuditLog | None = None) -> Transf
         if n:
             new_facts = load_star(wh, extracted)
             record_marks(wh, extracted, run)
+            close_loads(wh)
         run.succeed(n)
     return TransferReport(run.load_id, n, new_facts)
 

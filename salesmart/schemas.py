@@ -125,7 +125,8 @@ class TableSpec:
 
     ``key`` is the surrogate or primary key, ``natural_key`` the business key
     that must be unique, and ``references`` maps a column to the table whose
-    key it points at.
+    key it points at. A table that is kept ``by_load`` has a folder for each
+    ingest run whose sales it holds, so that a transfer can leave out old ones.
     """
 
     name: str
@@ -135,6 +136,7 @@ class TableSpec:
     natural_key: tuple[str, ...] = ()
     references: dict[str, str] = field(default_factory=dict)
     row_key: str = "invoice_id"
+    by_load: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -211,10 +213,13 @@ TABLES: dict[str, TableSpec] = {
             "Sales", "nds", SALES_SCHEMA, ("sale_id",), ("invoice_id",),
             {"branch_id": "Branch", "city_id": "City", "customer_id": "Customer",
              "product_line_id": "ProductLine", "payment_id": "Payment"},
+            by_load=True,
         ),
         TableSpec("processed_files", "nds", PROCESSED_FILES_SCHEMA, ("file_name", "size_bytes", "landed_at"),
                   row_key="file_name"),
-        TableSpec("transferred", "nds", TRANSFERRED_SCHEMA, ("invoice_id",)),
+        TableSpec("transferred", "nds", TRANSFERRED_SCHEMA, ("invoice_id",), by_load=True),
+        # Ingest runs whose sales are all transferred.
+        TableSpec("closed_loads", "nds", T.StructType([_f("load", LONG, False)]), ("load",), row_key="load"),
         TableSpec("quarantine", "nds", QUARANTINE_SCHEMA,
                   ("feed_file", "landed_at", "line_no", "column_name", "rule"),
                   row_key="feed_file"),

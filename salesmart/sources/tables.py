@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.operators.keys import mark_transferred
 from salesmart.schemas import TABLES, TableSpec
 
 
+#: The ingest run that stored a sale; the folder its row lies in.
+LOAD = T.StructField("load", T.LongType())
+
+
 class SchemaMismatch(ValueError):
     """An append whose columns do not match the declared table."""
 
@@ -51,11 +56,21 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """Read a stored table by name, with its declared schema. A table
         that was never written reads as empty."""
-        spec = self.spec(name)
+        return self._stored(name).select(*self.spec(name).columns)
+
+    def _stored(self, name: str) -> DataFrame:
+        """A stored table; one that is kept by load also has the column ``load``."""
+        schema = T.StructType([*self.spec(name).schema.fields, *([LOAD] if self.spec(name).by_load else [])])
         try:
-            return self.spark.read.schema(spec.schema).parquet(self.path(name)).select(*spec.columns)
+            return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
-            return self.spark.createDataFrame([], spec.schema)
+            return self.spark.createDataFrame([], schema)
+
+    def open_rows(self, name: str) -> DataFrame:
+        """The rows of a table kept by load, with their ``load``, without the
+        loads whose sales are all transferred. Their folders are not read."""
+        closed = [r.load for r in self.table("closed_loads").distinct().collect()]
+        return self._stored(name).where(~F.col("load").isin(closed)) if closed else self._stored(name)
 
     def tables(self, names: list[str]) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}
@@ -74,18 +89,25 @@ class Warehouse:
 
     def conform(self, name: str, rows: DataFrame) -> DataFrame:
         """Bind ``rows`` to the declared columns by name and cast them to the
-        declared types; a missing or an extra column is an error."""
+        declared types; a missing or an extra column is an error. Rows of a
+        table kept by load may also have the column ``load``."""
         spec = self.spec(name)
-        have, want = set(rows.columns), set(spec.columns)
+        load = [F.col("load").cast("long")] if spec.by_load and "load" in rows.columns else []
+        have, want = set(rows.columns) - ({"load"} if load else set()), set(spec.columns)
         if have != want:
             raise SchemaMismatch(
                 f"{name}: missing {sorted(want - have)}, unexpected {sorted(have - want)}"
             )
-        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields], *load)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows to a table; existing rows are never rewritten."""
-        self.conform(name, rows).write.mode("append").parquet(self.path(name))
+        rows = self.conform(name, rows)
+        if self.spec(name).by_load:
+            rows = rows if "load" in rows.columns else rows.withColumn("load", F.lit(0).cast("long"))
+            rows.write.mode("append").partitionBy("load").parquet(self.path(name))
+        else:
+            rows.write.mode("append").parquet(self.path(name))
 
 
 class JdbcStore:
@@ -122,5 +144,9 @@ class JdbcStore:
     def tables(self, names: list[str]) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}
 
+    def open_rows(self, name: str) -> DataFrame:
+        """All rows, as one load: a database table has no folders to leave out."""
+        return self.table(name).withColumn("load", F.lit(0).cast("long"))
+
     def append(self, name: str, rows: DataFrame) -> None:
-        Warehouse.conform(self, name, rows).write.jdbc(self.url, name, mode="append", properties=self.properties)
+        Warehouse.conform(self, name, rows).drop(*(["load"] if self.spec(name).by_load else [])).write.jdbc(self.url, name, mode="append", properties=self.properties)

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -165,3 +166,24 @@ def test_a_folder_load_opens_only_new_files(spark, scratch):
     second = load_landing_folder(wh, folder).ingest
     assert [r.file_name for r in second.files.collect()] == ["b.csv"] and second.new_sales == 1
     assert load_landing_folder(wh, folder).ingest.new_sales == 0
+
+
+def test_a_transfer_reads_only_loads_with_pending_sales(spark, scratch):
+    wh = Warehouse(spark, scratch + "/by-load")
+    names = [f"f{i}.csv" for i in range(4)]
+    line = lambda i, branch: EDGE_LINES[0].replace("001-10-1000,A", f"00{i}-10-1000,{branch}")
+    lines = lines_df(spark, {n: [line(i, "LOST" if i == 1 else "A")] for i, n in enumerate(names)})
+    files = manifest_df(spark, names)
+    for n in names[:3]:
+        ingest_landing_files(wh, lines, files.where(F.col("file_name") == n))
+    branch = wh.table("Branch").where("branch_name = 'LOST'").collect()
+    complete = wh.tables
+    wh.tables = lambda found: {n: t.where("branch_name != 'LOST'") if n == "Branch" else t for n, t in complete(found).items()}
+    assert branch and incremental_transfer(wh).extracted == 2  # the sale of the lost branch stays, and so does its load
+    ingest_landing_files(wh, lines, files)
+    held = wh.open_rows("Sales")
+    assert {r.invoice_id for r in held.collect()} == {"001-10-1000", "003-10-1000"}
+    assert re.search(r"PartitionFilters: \[[^\]]*NOT", held._jdf.queryExecution().executedPlan().toString())
+    wh.tables = complete
+    assert incremental_transfer(wh).extracted == 2 and incremental_transfer(wh).extracted == 0
+    assert star_view(wh).count() == 4 and wh.open_rows("Sales").count() == 0 and wh.table("Sales").count() == 4
