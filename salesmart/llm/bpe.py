@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
 from string import ascii_letters
 
@@ -23,23 +23,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How many results a task remembers of each kind, and the greatest length of such a piece of text.
-REMEMBERED, LONGEST = 150_000, 64
+REMEMBERED, LONGEST = 200_000, 64
 
 
 class Remembered(dict):
-    """Results of a function of short keys, worked out once while there is room."""
+    """Results of a function of short keys. When there is no more room, those
+    that are not asked for again before the next such time are forgotten."""
 
     def __init__(self, function: Callable):
-        self.function = function
+        self.function, self.before = function, {}
 
     def __missing__(self, key):
-        result = self.function(key)
+        result = self.before.get(key, self)
+        if result is self:
+            result = self.function(key)
         if len(key) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[key] = result
+            self.keep(key, result)
         return result
 
+    def keep(self, key, result) -> None:
+        if len(self) >= REMEMBERED // 2:
+            self.before = dict(self)
+            self.clear()
+        self[key] = result
+
 
 class TokenAutomaton:
     """The automaton of a list of merges, in order.
@@ -93,6 +100,14 @@ class TokenAutomaton:
         return None
 
 
+def reach_of(tokens: Iterable[str]) -> dict[str, int]:
+    """The length of the longest token with each start of three letters."""
+    reach = {}
+    for token in tokens:
+        reach[token[:3]] = max(reach.get(token[:3], 3), len(token))
+    return reach
+
+
 class Codec:
     """Encodes and decodes by a tokenizer file (JSON) with a BPE model."""
 
@@ -106,7 +121,7 @@ class Codec:
             raise ValueError("only plain BPE models can be compiled")
         self.ids = model["vocab"]
         self.suffix = model.get("end_of_word_suffix") or ""
-        self.longest = max(map(len, self.ids))
+        self.reach = reach_of(self.ids)
         self.merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.split = re.compile("|".join(re.escape(t) for t in sorted(self.added, key=len, reverse=True)) or "(?!)")
@@ -137,13 +152,14 @@ class Codec:
         last = word[-1] + self.suffix
         text = "".join([c for c in word[:-1] if c in ids]) + (last if last in ids else "")
         n = len(text) - (len(self.suffix) if last in ids else 0)
-        path, low, high, state = [], 0, min(self.longest, n), 0
+        reach = self.reach.get
+        path, low, high, state = [], 0, min(reach(text[:3], 3), n), 0
         while low < n:
             while high > low:
                 token = text[low:high] if high < n else text[low:]
                 if token in ids and (to := step((state, token))) is not None:
                     path.append((token, low, high, state))
-                    low, high, state = high, min(high + self.longest, n), to
+                    low, high, state = high, min(high + reach(text[high : high + 3], 3), n), to
                     break
                 high -= 1
             else:
@@ -151,8 +167,28 @@ class Codec:
                 high -= 1
         return b"".join([self.packed[step[0]] for step in path])
 
+    def is_plain(self, piece: bytes) -> bool:
+        return self.plain is not None and piece.isalpha() and piece.isascii()
+
+    def words_of_each(self, pieces: list[str]) -> list[list[str]]:
+        """The words of pieces that white space would separate, found in one go."""
+        text = " ".join(pieces)
+        if self.library.normalizer:
+            text = self.library.normalizer.normalize_str(text)
+        sizes = list(map(len, text.split(" ")))
+        if len(sizes) != len(pieces):  # there is white space of other kinds within pieces
+            return list(map(self.words, pieces))
+        found, at, end = [[]], 0, sizes[0]
+        for word, (start, _) in self.library.pre_tokenizer.pre_tokenize_str(text):
+            while start > end:
+                at += 1
+                end += sizes[at] + 1
+                found.append([])
+            found[-1].append(word)
+        return found + [[] for _ in range(len(pieces) - len(found))]
+
     def encode_piece(self, piece: bytes) -> bytes:
-        if self.plain and piece.isalpha() and piece.isascii():
+        if self.is_plain(piece):
             return self.of_word[self.plain(piece.decode())]
         text, found, at = piece.decode(), [], 0
         for m in self.split.finditer(text):
@@ -163,7 +199,15 @@ class Codec:
 
     def encode(self, text: bytes) -> bytes:
         """The token ids of a text, each as four bytes, lowest first."""
-        return b"".join(map(self.of_piece.__getitem__, text.split() if self.apart else [text]))
+        if not self.apart:
+            return self.encode_piece(text)
+        pieces, known = text.split(), self.of_piece
+        new = [p for p in set(pieces) if p not in known and p not in known.before and len(p) <= LONGEST and not self.is_plain(p)]
+        if len(new) > 1:
+            new = [p for p in map(bytes.decode, new) if not self.split.search(p)]
+            for piece, words in zip(new, self.words_of_each(new)):
+                known.keep(piece.encode(), b"".join(map(self.of_word.__getitem__, words)))
+        return b"".join(map(known.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids: the labels of their arcs, joined as the file says."""
@@ -171,6 +215,13 @@ class Codec:
         return self.library.decoder.decode(labels) if self.library.decoder else " ".join(labels)
 
 
+@lru_cache(1)
+def codec_of(definition: bytes) -> Codec:
+    """The codec of a tokenizer file; a Python worker keeps it, and what it
+    remembers, from one task to the next."""
+    return Codec(definition)
+
+
 def _definition(tokenizer_file: str) -> bytes:
     with open(tokenizer_file, "rb") as f:
         return f.read()
@@ -188,7 +239,7 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(definition)
+        codec = codec_of(definition)
         for texts in batches:
             yield pa.array([codec.encode(t.as_py() or b"") for t in texts], pa.binary())
 
@@ -202,8 +253,25 @@ def with_decoded_text(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(definition)
+        codec = codec_of(definition)
         for ids in batches:
             yield pa.array([None if i is None else codec.decode(i) for i in ids.to_pylist()], pa.string())
 
     return encoded.withColumn("decoded", decode("token_ids"))
+
+
+def with_round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add ``token_ids`` and, decoded from them, ``decoded``, as the two
+    functions above do, but with one pass of each text through Python."""
+    definition = _definition(tokenizer_file)
+
+    @F.arrow_udf("struct<token_ids:binary,decoded:string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = codec_of(definition)
+        for texts in batches:
+            ids = pa.array((codec.encode(t.as_py() or b"") for t in texts), pa.binary())
+            decoded = pa.array((codec.decode(i.as_py()) for i in ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    both = docs.withColumn("_coded", there_and_back(F.col("text").cast("binary")))
+    return both.withColumns({"token_ids": F.col("_coded.token_ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")

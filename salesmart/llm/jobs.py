@@ -112,8 +112,7 @@ def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's tokens and of the text that they decode to."""
-    file = _tokenizer("word_bpe_49k.json", tokenizer_dir)
-    coded = bpe.with_decoded_text(bpe.with_token_ids(_table(spark, data_dir, "documents").select("doc_id", "text"), file), file)
+    coded = bpe.with_round_trip(_table(spark, data_dir, "documents").select("doc_id", "text"), _tokenizer("word_bpe_49k.json", tokenizer_dir))
     return coded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

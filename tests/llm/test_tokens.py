@@ -37,7 +37,7 @@ def test_automaton_has_the_path_that_the_merges_leave(rng):
                 tokens.append("".join(pair))
                 merges.append(pair)
         codec = bpe.Codec.__new__(bpe.Codec)
-        codec.ids, codec.suffix, codec.longest = {t: i for i, t in enumerate(tokens)}, "", max(map(len, tokens))
+        codec.ids, codec.suffix, codec.reach = {t: i for i, t in enumerate(tokens)}, "", bpe.reach_of(tokens)
         codec.packed = {t: i.to_bytes(4, "little") for t, i in codec.ids.items()}
         codec.automaton = bpe.TokenAutomaton(merges)
         for _ in range(10):
@@ -47,6 +47,14 @@ def test_automaton_has_the_path_that_the_merges_leave(rng):
         bpe.TokenAutomaton([("a", "b"), ("bc", "a"), ("b", "c")])
 
 
+def test_results_are_forgotten_only_when_not_asked_for(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 4)
+    asked = []
+    known = bpe.Remembered(lambda key: asked.append(key) or key.upper())
+    assert [known[k] for k in "abacadaeafa"] == list("ABACADAEAFA")
+    assert asked == list("abcdef") and len(known) + len(known.before) <= 4
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_equal_the_library(spark, prose, name):
     from tokenizers import Tokenizer
@@ -59,6 +67,7 @@ def test_tokens_equal_the_library(spark, prose, name):
         want = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.token_ids, "<u4").tolist() == want
         assert r.decoded == library.decode(want, skip_special_tokens=False)
+    assert bpe.with_round_trip(docs, tokenizer(name)).orderBy("doc_id").collect() == found.orderBy("doc_id").collect()
     assert bpe.with_token_ids(docs.limit(0), tokenizer(name)).count() == 0
 
 
