@@ -16,6 +16,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
 from string import ascii_letters
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: How many results a task remembers of each kind, and the greatest length of such a piece of text.
-REMEMBERED, LONGEST = 200_000, 64
+REMEMBERED, LONGEST = 300_000, 64
 
 
 class Remembered(dict):
@@ -37,7 +38,7 @@ class Remembered(dict):
         result = self.before.get(key, self)
         if result is self:
             result = self.function(key)
-        if len(key) <= LONGEST:
+        if isinstance(key, int) or len(key) <= LONGEST:
             self.keep(key, result)
         return result
 
@@ -72,7 +73,6 @@ class TokenAutomaton:
             self.target[a] = n
         self.missing = lru_cache(2048)(self._missing)
         self.possible = lru_cache(None)(self._possible)
-        self.table = Remembered(lambda at: self.step(*at))
 
     def _missing(self, state: int) -> dict[str, int]:
         """The arcs that a state lacks, each with the merge that took it first."""
@@ -138,6 +138,16 @@ class Codec:
     def automaton(self) -> TokenAutomaton:
         return TokenAutomaton(self.merges)
 
+    @cached_property
+    def letters(self) -> set[str]:
+        return {t for t in self.ids if len(t) == 1}
+
+    @cached_property
+    def arcs(self) -> Remembered:
+        """Where the arc of a token (lower 32 bits) leads from a state (upper bits)."""
+        tokens, step = {i: t for t, i in self.ids.items()}, self.automaton.step
+        return Remembered(lambda at: step(at >> 32, tokens[at & 0xFFFFFFFF]))
+
     def words(self, text: str) -> list[str]:
         """The words that are encoded one by one, as the file's rules split them."""
         if self.library.normalizer:
@@ -148,16 +158,15 @@ class Codec:
         """Follow the arcs that spell the word, longer tokens first, and turn
         back where a state has no way on. No place is reached twice, as the
         part of the word before it has one path too."""
-        ids, step = self.ids, self.automaton.table.__getitem__
-        last = word[-1] + self.suffix
-        text = "".join([c for c in word[:-1] if c in ids]) + (last if last in ids else "")
-        n = len(text) - (len(self.suffix) if last in ids else 0)
-        reach = self.reach.get
+        number, step, reach, suffix = self.ids.get, self.arcs, self.reach.get, self.suffix
+        if not (self.letters.issuperset(word) and word[-1] + suffix in self.ids):
+            word, suffix = self.known_letters(word)
+        text, n = word + suffix, len(word)
         path, low, high, state = [], 0, min(reach(text[:3], 3), n), 0
         while low < n:
             while high > low:
-                token = text[low:high] if high < n else text[low:]
-                if token in ids and (to := step((state, token))) is not None:
+                token = number(text[low:high] if high < n else text[low:])
+                if token is not None and (to := step[state << 32 | token]) is not None:
                     path.append((token, low, high, state))
                     low, high, state = high, min(high + reach(text[high : high + 3], 3), n), to
                     break
@@ -165,7 +174,12 @@ class Codec:
             else:
                 _, low, high, state = path.pop()
                 high -= 1
-        return b"".join([self.packed[step[0]] for step in path])
+        return pack(f"<{len(path)}I", *[at[0] for at in path])
+
+    def known_letters(self, word: str) -> tuple[str, str]:
+        """The letters of a word that have tokens, and the end that its last one has."""
+        last = word[-1] + self.suffix in self.ids
+        return "".join([c for c in word[:-1] if c in self.ids]) + word[-1] * last, self.suffix * last
 
     def is_plain(self, piece: bytes) -> bool:
         return self.plain is not None and piece.isalpha() and piece.isascii()
