@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import max_id
+from salesmart.operators.keys import max_id, with_sequence_ids
 from salesmart.schemas import LOAD_EVENT_SCHEMA
 
 
@@ -126,22 +126,45 @@ class LoadRun:
 class AuditLog:
     """Writes load events to the warehouse's ``load_events`` table.
 
-    One writer is assumed: the next event and run ids are read once from
-    the table and then counted up locally.
+    Several logs may write to one table at the same time, from one process or
+    many: each claims a number for itself and counts its event and run ids up
+    within that number's own range, above all ids already in the table.
     """
 
+    #: Ids of one writer.
+    RANGE = 1 << 32
+
     def __init__(self, warehouse, clock=None):
         self.wh = warehouse
         self.clock = clock or dt.datetime.now
         self._next_event = None
         self._next_load = None
+        self.writer = None
 
     def _init_ids(self) -> None:
         if self._next_event is None:
             events = self.wh.table("load_events")
             row = events.agg(F.max("event_id"), F.max("load_id")).first()
-            self._next_event = int(row[0] or 0) + 1
-            self._next_load = int(row[1] or 0) + 1
+            highest = max(row[0] or 0, row[1] or 0)
+            self.writer = self.wh.claim_writer(highest // self.RANGE + 1 if highest > 0 else 0)
+            self._next_event = self._next_load = self.writer * self.RANGE + 1
+
+    def append(self, events: DataFrame) -> None:
+        """Append events whose ids were reserved here."""
+        self._init_ids()
+        self.wh.append("load_events", events.select(*LOAD_EVENT_SCHEMA.fieldNames()), self.writer)
+
+    def copy_runs(self, events: DataFrame) -> DataFrame:
+        """Write the runs of other logs into this one under fresh ids. Returns
+        ``logged_load_id`` and ``load_id``, the old and the new id of each run.
+        Events stored twice are written once, in the order of their old ids."""
+        runs = with_sequence_ids(events.select(F.col("load_id").alias("logged_load_id")).distinct(), "_run", 0)
+        numbered = with_sequence_ids(distinct_events(events), "_event", 0, ["event_id"])
+        load, event = self.reserve_load_ids(runs.count()), self.reserve_event_ids(numbered.count())
+        runs = runs.select("logged_load_id", (F.col("_run") + (load - 1)).alias("load_id"))
+        fresh = numbered.withColumnRenamed("load_id", "logged_load_id").join(runs, "logged_load_id")
+        self.append(fresh.withColumn("event_id", F.col("_event") + (event - 1)))
+        return runs
 
     def reserve_load_ids(self, n: int) -> int:
         """Reserve ``n`` consecutive run ids and return the first."""
@@ -163,7 +186,7 @@ class AuditLog:
             (first + i, load_id, kind, now, dag_id, task_id, status, message, row_count)
             for i, (kind, status, message, row_count, load_id, dag_id, task_id) in enumerate(events)
         ]
-        self.wh.append("load_events", self.wh.spark.createDataFrame(rows, LOAD_EVENT_SCHEMA).coalesce(1))
+        self.append(self.wh.spark.createDataFrame(rows, LOAD_EVENT_SCHEMA).coalesce(1))
 
     def open(self, dag_id: str, task_id: str, status: str = "processing", message: str | None = None) -> LoadRun:
         """Open a run as in progress and record its first status."""

@@ -39,7 +39,7 @@ def _write_events(audit: AuditLog, fetches: DataFrame, events: list[Column], whe
         "load_id", "e.*", F.lit(when).cast("timestamp_ntz").alias("event_time"),
         F.lit(FETCH_STAGE[0]).alias("dag_id"), F.lit(FETCH_STAGE[1]).alias("task_id"),
     )
-    audit.wh.append("load_events", log.select(*LOAD_EVENT_SCHEMA.fieldNames()))
+    audit.append(log.select(*LOAD_EVENT_SCHEMA.fieldNames()))
 
 
 def open_fetches(audit: AuditLog, outcomes: DataFrame, started: dt.datetime) -> DataFrame:

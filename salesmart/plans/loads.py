@@ -14,16 +14,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.audit import AuditLog
+from salesmart.operators.audit import AuditLog, load_history
 from salesmart.plans import ingest
 from salesmart.plans.ingest import NDS_LOOKUPS, ingest_landing_files, judge_batch, quarantine_rejected
-from salesmart.plans.inputs import fetch_responses, landing_manifest, raw_lines, read_input
+from salesmart.plans.inputs import fetch_responses, landing_manifest, load_events, raw_lines, read_input
 from salesmart.plans.nightly import nightly_load
 from salesmart.plans.transfer import (
     DDS_DIMENSIONS, denormalize_sales, incremental_transfer, resolve_star_keys, sales_with_flags,
     star_view,
 )
-from salesmart.operators.keys import max_id
+from salesmart.operators.keys import max_id, run_concurrently
 from salesmart.schemas import ENTITIES, TABLES
 from salesmart.session import materialize, scratch_dir
 from salesmart.sources.http import fetch_outcomes
@@ -298,3 +298,30 @@ def resolve_dds_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                               wh.tables(DDS_DIMENSIONS))
     return keyed.select("invoice_id", "branch_id", "city_id", "customer_id", "product_line_id",
                         "payment_id", "date_id", "time_id")
+
+
+def parallel_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged runs, audited anew by load stages that all write at once.
+
+    Each stage has its own log, opened before any other has written. Returns
+    the history of the new log with each run's former id.
+    """
+    wh, events = new_warehouse(spark, "parallel-audit"), load_events(spark, data_dir)
+    stage_of = load_history(events).select("load_id", F.struct("dag_id", "task_id").alias("_stage"))
+    staged = materialize(events.join(stage_of, "load_id"), "staged-events")
+    stages = [r._stage for r in staged.select("_stage").distinct().collect()]  # a few, as the pipelines have
+    logs = [AuditLog(wh) for _ in stages]
+    for log in logs:
+        log.reserve_load_ids(0)
+    copied = {}
+
+    def write(log: AuditLog, rows: DataFrame) -> None:
+        copied[log.writer] = log.copy_runs(rows)
+
+    parts = [staged.where((F.col("_stage.dag_id") == s.dag_id) & (F.col("_stage.task_id") == s.task_id)).drop("_stage") for s in stages]
+    run_concurrently([lambda log=log, rows=rows: write(log, rows) for log, rows in zip(logs, parts)])
+    history = load_history(wh.table("load_events"))
+    if not copied:
+        return history.select(F.col("load_id").alias("logged_load_id"), *history.columns)
+    ids = reduce(DataFrame.unionByName, copied.values())
+    return ids.join(history, "load_id").select("logged_load_id", *history.columns)

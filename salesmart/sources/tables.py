@@ -8,6 +8,7 @@ ledgers (see ``salesmart.plans.transfer``).
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,10 @@ class Warehouse:
         """A stored table; one that is kept by load also has the column ``load``."""
         schema = T.StructType([*self.spec(name).schema.fields, *([LOAD] if self.spec(name).by_load else [])])
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            reader = self.spark.read.schema(schema)
+            if not self.spec(name).by_load:  # writers may have folders of their own
+                reader = reader.option("recursiveFileLookup", True)
+            return reader.parquet(self.path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
@@ -100,14 +104,35 @@ class Warehouse:
             )
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields], *load)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a table; existing rows are never rewritten."""
+    def claim_writer(self, least: int) -> int:
+        """The first number from ``least`` on that no other writer has, in this
+        or another process. A number is taken by creating its file, which the
+        file system lets only one writer do (object stores may not)."""
+        jvm, folder = self.spark._jvm, f"{self.root}/audit/writers"
+        fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
+        while True:
+            path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{least}")
+            try:
+                # Hadoop's local file system looks and creates in two steps
+                local = fs.getUri().getScheme() == "file"
+                if jvm.java.io.File(path.toUri().getPath()).createNewFile() if local else fs.createNewFile(path):
+                    return least
+            except Py4JJavaError:
+                if not fs.exists(path):
+                    raise
+            least += 1
+
+    def append(self, name: str, rows: DataFrame, writer: int | None = None) -> None:
+        """Append rows to a table; existing rows are never rewritten. Writers
+        that append at the same time each need a number: the end of one write
+        clears the unfinished files of others in its folder."""
         rows = self.conform(name, rows)
         if self.spec(name).by_load:
             rows = rows if "load" in rows.columns else rows.withColumn("load", F.lit(0).cast("long"))
             rows.write.mode("append").partitionBy("load").parquet(self.path(name))
         else:
-            rows.write.mode("append").parquet(self.path(name))
+            rows.write.mode("append").parquet(self.path(name) + ("" if writer is None else f"/writer-{writer}"))
 
 
 class JdbcStore:
@@ -148,5 +173,9 @@ class JdbcStore:
         """All rows, as one load: a database table has no folders to leave out."""
         return self.table(name).withColumn("load", F.lit(0).cast("long"))
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def claim_writer(self, least: int) -> int:
+        """A database log has one writer at a time."""
+        return least
+
+    def append(self, name: str, rows: DataFrame, writer: int | None = None) -> None:
         Warehouse.conform(self, name, rows).drop(*(["load"] if self.spec(name).by_load else [])).write.jdbc(self.url, name, mode="append", properties=self.properties)
