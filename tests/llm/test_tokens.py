@@ -153,6 +153,7 @@ def test_collocations(spark, rng, monkeypatch):
     assert len(want) > 60
     for chunk, tile in ((1 << 19, 512), (300, 4)):
         monkeypatch.setattr(collocations, "CHUNK", chunk)
+        monkeypatch.setattr(collocations, "RANGE", chunk)
         monkeypatch.setattr(collocations, "TILE", tile)
         found = collocations.collocations(df, 4, 5, 30).collect()
         assert sorted(tuple(r) for r in found) == want
@@ -166,3 +167,14 @@ def test_pairs_are_counted_in_full_and_sparse_tiles():
     first, second, n, place = collocations.count_pairs(left, right, size)
     assert dict(zip(zip(first.tolist(), second.tolist()), n.tolist())) == Counter(zip(left.tolist(), right.tolist()))
     assert (first[place] == left).all() and (second[place] == right).all()
+
+
+def test_chunks_are_told_which_pairs_are_frequent_without_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "CHUNK", 200)
+    df = spark.createDataFrame([("en", " ".join(f"w{i}" for i in range(150)))] * 40, "lang string, text string").coalesce(1)
+    chunks = collocations.word_chunks(df)
+    answers = collocations.frequent_pairs(chunks, 40, 3).collect()
+    assert chunks.count() == 20 and len(answers) == 60  # a row for each chunk and range, for 149 pairs in every chunk
+    assert sum(len(r.marks) for r in answers) == 20 * 149 and sum(len(r.counts) // 8 for r in answers) == 149
+    pairs = collocations.pair_chunks(chunks, 40, 3).selectExpr("explode(pairs) pair").select("pair.*").collect()
+    assert len({r.id for r in pairs}) == len(pairs) == 149 and {r.n for r in pairs} == {40}
