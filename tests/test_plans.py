@@ -43,3 +43,15 @@ def test_report_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(count_by(lines.select("branch"), "branch"))
     read_schema = plan[plan.find("ReadSchema"):].split("\n")[0]
     assert read_schema.startswith("ReadSchema: struct<branch:string>")
+
+
+def test_a_first_load_does_not_shuffle_rows_to_look_for_stored_ones(spark, scratch):
+    rows, wh = spark.range(10).selectExpr("cast(id as string) as invoice_id"), Warehouse(spark, scratch)
+    plan = _plan(keys.insert_if_absent(rows, wh.table("Sales"), ["invoice_id"]))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_each_line_is_shuffled_with_one_copy_of_its_text(spark):
+    plan = _plan(clean.distinct_rows(lines_df(spark, {"a.csv": EDGE_LINES})))
+    keys_of_shuffle = plan.split("Exchange hashpartitioning(")[1].split("ENSURE_REQUIREMENTS")[0]
+    assert "feed_file" in keys_of_shuffle and "branch" not in keys_of_shuffle
