@@ -55,3 +55,12 @@ def test_each_line_is_shuffled_with_one_copy_of_its_text(spark):
     plan = _plan(clean.distinct_rows(lines_df(spark, {"a.csv": EDGE_LINES})))
     keys_of_shuffle = plan.split("Exchange hashpartitioning(")[1].split("ENSURE_REQUIREMENTS")[0]
     assert "feed_file" in keys_of_shuffle and "branch" not in keys_of_shuffle
+
+
+def test_one_value_of_a_stage_is_read_alone(spark):
+    from salesmart.session import materialize
+
+    stage = materialize(spark.sql("SELECT id, date_add(DATE '2019-02-01', cast(id % 5 AS int)) AS day FROM range(50)"), "days", by="day")
+    day = stage.where("day = DATE '2019-02-03'")
+    assert day.count() == 10 and stage.count() == 50 and len(day.inputFiles()) > 0
+    assert "PartitionFilters: [isnotnull(day" in _plan(day)
