@@ -108,6 +108,19 @@ def test_alignment(spark, prose):
     assert alignment.with_link_counts(rows.limit(0)).count() == 0
 
 
+def test_texts_are_aligned_part_by_part(monkeypatch):
+    files = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    aligner = alignment.Aligner(*(open(f, "rb").read() for f in files))
+    texts = [t or "" for t in ODD] + ["The cat's hat, the cat's mat."] * 3
+    plain = lambda rows: [(*r[:4], r[4].tolist(), r[5].tolist()) for r in rows]
+    whole = plain(aligner.align(texts))
+    monkeypatch.setattr(alignment, "PART", 20)
+    monkeypatch.setattr(alignment, "REMEMBERED", 4)
+    cut = list(alignment.parts(texts))
+    assert sum(cut, []) == texts and all(sum(map(len, part[:-1])) < 20 for part in cut)
+    assert plain(r for part in cut for r in aligner.align(part)) == whole
+
+
 def test_rare_pairs_are_counted_like_frequent_ones(spark, monkeypatch):
     files = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
     docs = spark.createDataFrame([(i, "the hat of the cat " * (i + 1)) for i in range(5)], "doc_id int, text string")
