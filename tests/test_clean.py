@@ -75,3 +75,15 @@ def test_stored_copies_of_a_line_change_no_verdict_or_cleaned_line(spark):
     files = manifest_df(spark, ["ok.csv"])
     assert judge_batch(doubled, files)[1].collect() == judge_batch(lines, files)[1].collect()
     assert sorted(map(tuple, clean.clean_sales(doubled).collect())) == sorted(map(tuple, clean.clean_sales(lines).collect()))
+
+
+def test_only_lines_that_may_repeat_are_shuffled(spark, monkeypatch):
+    lines = clean.drop_incomplete(lines_df(spark, {"a.csv": EDGE_LINES, "b.csv": EDGE_LINES + [with_cell(EDGE_LINES[0], "rating", "9.10")]}))
+    kept = clean.stored_columns()
+    want = sorted(clean.distinct_rows(lines, kept).drop("copies").collect())
+    found = clean.first_lines(lines, kept)
+    assert sorted(found.collect()) == want and len(want) == 8
+    alone = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[0]
+    assert "LeftAnti" in alone  # the lines that are alone are in no aggregate
+    monkeypatch.setattr(clean, "LOOKED_UP", -1)
+    assert sorted(clean.first_lines(lines, kept).collect()) == want
