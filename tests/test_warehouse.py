@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from salesmart.operators.audit import AuditLog, load_history
+from salesmart.plans import loads
 from salesmart.plans.ingest import ingest_landing_files
 from salesmart.plans.nightly import load_landing_folder, nightly_load
 from salesmart.plans.transfer import (
@@ -97,6 +98,22 @@ def test_rejected_file_is_quarantined_and_retried(spark, scratch):
     assert "009-90-9000" not in {r.invoice_id for r in wh.table("Sales").collect()}
 
 
+def test_a_daily_run_reads_its_day_and_the_rejected_files(spark, scratch, monkeypatch):
+    bad = with_cell(EDGE_LINES[6], "rating", "99.95")
+    lines_df(spark, {"a.csv": EDGE_LINES, "b.csv": [bad], "c.csv": EDGE_LINES}).write.parquet(f"{scratch}/sales_feed.parquet")
+    manifest_df(spark, ["a.csv", "b.csv", "c.csv"]).write.parquet(f"{scratch}/feed_files.parquet")
+    read = []
+
+    def ingest(wh, lines, *rest):
+        read.append({r.feed_file for r in lines.select("feed_file").distinct().collect()})
+        return ingest_landing_files(wh, lines, *rest)
+
+    monkeypatch.setattr(loads, "ingest_landing_files", ingest)
+    found = [(r.file_name, r.rule, r.failing_cells, r.cells[0].value) for r in loads.quarantine_report(spark, scratch).collect()]
+    assert found == [("b.csv", "type_range", 1, "99.95")]
+    assert read == [{"a.csv"}, {"b.csv"}, {"b.csv", "c.csv"}]
+
+
 def test_append_binds_by_name_and_rejects_other_columns(spark, scratch):
     wh = Warehouse(spark, scratch)
     row = spark.createDataFrame([(1, "x")], "branch_id long, branch_name string")
